@@ -64,9 +64,9 @@ def flag_ledger(events: DataFrame, transactions: DataFrame | None) -> DataFrame:
     return joined.withColumn("in_ledger", F.coalesce(F.col("_hit"), F.lit(False))).drop("_lk", "_hit")
 
 
-def _event_struct() -> Column:
+def _event_struct(carry: tuple[str, ...] = ()) -> Column:
     fields = [F.col(c) for c in ORDER] + [F.col(c) for c in CARRIED if c not in ORDER and c != "subscription_id"]
-    fields += [F.col("key"), F.col("timestamp"), F.col("in_ledger")]
+    fields += [F.col("key"), F.col("timestamp"), F.col("in_ledger")] + [F.col(c) for c in carry]
     return F.struct(*fields)
 
 
@@ -104,14 +104,16 @@ def _transitions_sql() -> str:
     return "map(" + ", ".join(parts) + ")"
 
 
-def replay_groups(events: DataFrame, subscriptions: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def replay_groups(events: DataFrame, subscriptions: DataFrame, keep_unmatched: bool = False,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per subscription: stored row (`s_*`), sorted events `z` with outcomes, and the new snapshot.
 
-    `events` are valid wide rows with `in_ledger`; `keep_unmatched` also keeps stored rows with no events.
+    `events` are wide rows with `valid` and `in_ledger`; `keep_unmatched` also keeps stored rows with no
+    events, and `carry` names extra event columns to keep (such as the raw value for dead letters).
     """
     valid = F.col("valid") if "valid" in events.columns else F.lit(True)
     grouped = (events.groupBy(F.when(valid, F.col("subscription_id")).alias("subscription_id"))
-               .agg(F.collect_list(F.when(valid, _event_struct())).alias("_evs")))
+               .agg(F.collect_list(F.when(valid, _event_struct(carry))).alias("_evs")))
     stored = subscriptions.select(*[F.col(c).alias("s_" + c) for c in SNAPSHOT_COLUMNS])
     how = "full_outer" if keep_unmatched else "left"
     j = grouped.join(stored, grouped["subscription_id"] == stored["s_id"], how)
@@ -243,8 +245,9 @@ def lifecycle_log(applied: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- whole-input helpers
 
 def replay_from_messages(messages: DataFrame, subscriptions: DataFrame, transactions: DataFrame | None = None,
-                         as_of: datetime | None = None, keep_unmatched: bool = False) -> DataFrame:
+                         as_of: datetime | None = None, keep_unmatched: bool = False,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Replay groups straight from event-topic messages (decode, validate, flag, group, fold)."""
     dv = E.decode_validated(messages, as_of)
-    ev = flag_ledger(valid_events(dv), transactions)
-    return replay_groups(ev, subscriptions, keep_unmatched)
+    ev = flag_ledger(E.wide(dv, "valid", *carry), transactions)
+    return replay_groups(ev, subscriptions, keep_unmatched, carry)
