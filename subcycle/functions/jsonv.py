@@ -14,8 +14,6 @@ INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
-DATE_ONLY_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
-ZONED_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 DECIMAL_PATTERN = r"\A-?\d+(\.\d+)?\z"
 DIGITS_PATTERN = r"\A\d+\z"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -52,7 +50,7 @@ def get(v: Column, name: str) -> Column:
 def get_all(v: Column, names) -> Column:
     """All keys `names` of an object in one pass, as a struct of variants (absent keys are NULL)."""
     fields = ", ".join(f"{n}: variant" for n in names)
-    return F.variant_get(v, "$", f"struct<{fields}>")
+    return F.try_variant_get(v, "$", f"struct<{fields}>")
 
 
 def jtype(x: Column) -> Column:
@@ -126,12 +124,17 @@ def money_amount(d: Column) -> Column:
 
 
 def time_value(s: Column) -> Column:
-    """UTC instant of an ISO 8601 date or datetime string; zone-less means UTC, a date alone midnight."""
+    """UTC instant of an ISO 8601 date or datetime string; zone-less means UTC, a date alone midnight.
+
+    One regular expression checks the shape; the zone is then told apart by plain string tests.
+    """
     shaped = s.rlike(TIME_PATTERN)
-    zoned = (F.when(s.rlike(DATE_ONLY_PATTERN), F.concat(s, F.lit("T00:00:00Z")))
-             .when(s.rlike(ZONED_PATTERN), s)
-             .otherwise(F.concat(s, F.lit("Z"))))
-    return F.when(shaped, F.try_to_timestamp(zoned))
+    n = F.length(s)
+    zoned = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    text = (F.when(n == 10, F.concat(s, F.lit("T00:00:00Z")))
+            .when(zoned, s)
+            .otherwise(F.concat(s, F.lit("Z"))))
+    return F.when(shaped, F.try_to_timestamp(text))
 
 
 def iso_text(ts: Column) -> Column:

@@ -12,6 +12,7 @@ from ..functions import jsonv as J
 from ..operators.ordering import exact_percentiles, join_null_safe, keep_where
 from ..session import utc
 from ..sources.tables import read_table
+from ..sources.topics import spread
 from .messages import _light_parse, _messages
 
 log = logging.getLogger(__name__)
@@ -66,12 +67,12 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
 
 def log_rows(spark: SparkSession, base: str) -> DataFrame:
-    return keep_where(scan_lines(read_table(utc(spark), base, "service_logs")), "_ok")
+    return keep_where(scan_lines(spread(read_table(utc(spark), base, "service_logs"))), "_ok")
 
 
 def log_scan(spark: SparkSession, base: str, count_rejected: bool = True) -> DataFrame:
     """Typed log rows; the number of lines that are not JSON objects is counted and logged."""
-    lines = read_table(utc(spark), base, "service_logs")
+    lines = spread(read_table(utc(spark), base, "service_logs"))
     if count_rejected:
         bad = scan_lines(lines).agg(F.count_if(~F.col("_ok")).alias("n")).first()["n"]
         log.info("service log lines that are not JSON objects: %d", bad)

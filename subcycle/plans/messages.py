@@ -19,7 +19,7 @@ from ..operators import events as E
 from ..operators.ordering import exact_percentiles, global_rank, keep_where
 from ..session import utc
 from ..sources.tables import read_table
-from ..sources.topics import topic_source
+from ..sources.topics import spread, topic_source
 
 POS = list(E.POSITION)
 
@@ -253,7 +253,7 @@ def _light_parse(messages: DataFrame) -> DataFrame:
 
 def topic_health(spark: SparkSession, base: str) -> DataFrame:
     """Per topic of all 13: positions, undecodable values, key mismatches and dead-letter depth."""
-    m = read_table(utc(spark), base, "messages")
+    m = spread(read_table(utc(spark), base, "messages"))
     p = _light_parse(m)
     sub = J.Value(J.get(F.col("_v"), "subscription_id")).s
     mismatch = (F.col("_v").isNotNull() & sub.isNotNull()

@@ -24,7 +24,19 @@ def only_event_topics(messages: DataFrame) -> DataFrame:
 
 def topic_source(spark: SparkSession, base: str) -> DataFrame:
     """The six event topics as a batch, every row kept (redeliveries and bad values included)."""
-    return only_event_topics(read_table(spark, base, "messages")).select(*MESSAGE_COLUMNS)
+    return spread(only_event_topics(read_table(spark, base, "messages")).select(*MESSAGE_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer tasks than the cluster has cores before CPU-heavy parsing.
+
+    A large input arrives as many file splits and is left as it is; a small one held in a single
+    Parquet row group would otherwise be decoded by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def kafka_source(spark: SparkSession, bootstrap: str, topics=C.EVENT_TOPICS, stream: bool = True,
