@@ -9,7 +9,7 @@ rerun over the same input writes identical versions.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,7 +239,7 @@ def audit_sink(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     return read_topics(spark, folder, [C.AUDIT_TOPIC]).select("topic", "key", "value")
 
 
-def upsert_touch(spark: SparkSession, base: str, as_of: datetime = datetime(2025, 4, 15, tzinfo=C.DEFAULT_AS_OF.tzinfo),
+def upsert_touch(spark: SparkSession, base: str, as_of: datetime = datetime(2025, 4, 15, tzinfo=timezone.utc),
                  out_dir: str | None = None) -> DataFrame:
     """Merge the replayed changes into the stored snapshot, stamping each changed row with `as_of`."""
     groups = replay(spark, base, keep_unmatched=True)

@@ -316,3 +316,14 @@ def arrival_lag_report(spark: SparkSession, base: str) -> DataFrame:
     pct = exact_percentiles(pos, ["topic"], "lag", {"p50_lag": 0.5, "p99_lag": 0.99})
     return agg.join(pct, "topic", "left").select("topic", "messages", "late", "negative", "p50_lag", "p99_lag",
                                                  "max_lag")
+
+
+# Reference SQL (DuckDB, tables as views) for the redelivery report.
+REDELIVERY_REPORT_SQL = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", value FROM messages),
+per_value AS (SELECT topic, value, COUNT(*) AS n FROM pos GROUP BY topic, value)
+SELECT r.topic, r.rows, p.positions, r.rows - p.positions AS redelivered_rows, p.resent_values
+FROM (SELECT topic, COUNT(*) AS rows FROM messages GROUP BY topic) r
+JOIN (SELECT topic, SUM(n) AS positions, SUM(n - 1) AS resent_values FROM per_value GROUP BY topic) p
+  USING (topic)
+"""

@@ -7,7 +7,7 @@ combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def _state_mrr(t: Column) -> Column:
 def mrr_movement(spark: SparkSession, base: str) -> DataFrame:
     """Monthly MRR bridge: starting, new, expansion, contraction, churned and ending MRR."""
     g = P.replay(spark, base, keep_unmatched=True)
-    instants = [F.lit(datetime(d.year, d.month, d.day)).cast("timestamp") for d in MONTHS]
+    instants = [F.lit(datetime(d.year, d.month, d.day, tzinfo=timezone.utc)).cast("timestamp") for d in MONTHS]
     mrr = g.select(F.array(*[_state_mrr(t) for t in instants]).alias("m"))
     months = F.array(*[F.struct(F.lit(MONTHS[i]).alias("month"), F.col("m")[i].alias("s"),
                                 F.col("m")[i + 1].alias("e")) for i in range(3)])

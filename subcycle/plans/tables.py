@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def subscription_list(spark: SparkSession, base: str, status: str | None = "acti
         "position", "id", "customer_id", "plan", "status", "expires_at", "amount_usd", "created_at")
 
 
-def expiring_soon(spark: SparkSession, base: str, as_of: datetime = datetime(2025, 1, 1),
+def expiring_soon(spark: SparkSession, base: str, as_of: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
                   days: int = 7) -> DataFrame:
     """Active subscriptions expiring between `as_of` and `as_of` + days, both ends included."""
     s = _t(spark, base, "subscriptions")
@@ -287,3 +287,117 @@ def _compare(table: str, src: DataFrame, back: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_a"), F.lit(0)) != F.coalesce(F.col("_b"), F.lit(0))).alias("_bad"))
     return diff.select(F.lit(table).alias("table_name"), F.col("rows_in").cast("bigint"),
                        F.col("rows_read").cast("bigint"), (F.col("_bad") == 0).alias("same_content"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+SUBSCRIPTION_SUMMARY_SQL = """
+SELECT s.id, c.email, c.name, s.plan, s.status, s.expires_at, s.amount_usd,
+       COALESCE(h.event_count, 0) AS event_count, h.last_event_at
+FROM subscriptions s
+JOIN customers c ON s.customer_id = c.id
+LEFT JOIN (SELECT subscription_id, COUNT(*) AS event_count, MAX(created_at) AS last_event_at
+           FROM lifecycle_events GROUP BY subscription_id) h ON h.subscription_id = s.id
+"""
+
+SUBSCRIPTION_DETAIL_SQL = """
+SELECT s.*, c.email, c.name, c.country
+FROM subscriptions s JOIN customers c ON s.customer_id = c.id
+"""
+
+SUBSCRIPTION_HISTORY_SQL = """
+SELECT subscription_id,
+       ROW_NUMBER() OVER (PARTITION BY subscription_id ORDER BY created_at DESC, id DESC) AS rn,
+       id, event_type, previous_status, new_status, performed_by, notes, created_at
+FROM lifecycle_events
+"""
+
+SUBSCRIPTION_LIST_SQL = """
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY created_at DESC, id ASC) AS position,
+         id, customer_id, plan, status, expires_at, amount_usd, created_at
+  FROM subscriptions WHERE status = 'active')
+WHERE position BETWEEN 1 AND 50
+"""
+
+EXPIRING_SOON_SQL = """
+SELECT id, customer_id, plan, expires_at, auto_renew, amount_usd
+FROM subscriptions
+WHERE status = 'active'
+  AND expires_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND expires_at <= TIMESTAMPTZ '2025-01-08 00:00:00+00'
+"""
+
+AUDIT_SEARCH_SQL = """
+SELECT * FROM (
+  SELECT ROW_NUMBER() OVER (ORDER BY created_at DESC, id DESC) AS rn,
+         id, subscription_id, event_type, previous_status, new_status, performed_by, created_at
+  FROM lifecycle_events WHERE performed_by = 'cs_agent:1042')
+WHERE rn <= 100
+"""
+
+REVENUE_BY_PLAN_SQL = """
+SELECT plan, COUNT(*) AS active_subscriptions, SUM(amount_usd) AS mrr_usd
+FROM subscriptions WHERE status = 'active' GROUP BY plan
+"""
+
+DLQ_SUMMARY_SQL = """
+SELECT source_topic,
+       COUNT(*) FILTER (WHERE resolved = false) AS unresolved,
+       COUNT(*) FILTER (WHERE resolved = true) AS resolved,
+       COUNT(*) AS total
+FROM dlq_events GROUP BY source_topic
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'customers' AS table_name, 'id' AS column_name, CAST(id AS VARCHAR) AS value, COUNT(*) AS occurrences
+  FROM customers WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'customers', 'email', email, COUNT(*)
+  FROM customers WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1
+UNION ALL SELECT 'subscriptions', 'id', id, COUNT(*)
+  FROM subscriptions WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'transactions', 'id', id, COUNT(*)
+  FROM transactions WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'transactions', 'idempotency_key', idempotency_key, COUNT(*)
+  FROM transactions WHERE idempotency_key IS NOT NULL GROUP BY idempotency_key HAVING COUNT(*) > 1
+UNION ALL SELECT 'lifecycle_events', 'id', CAST(id AS VARCHAR), COUNT(*)
+  FROM lifecycle_events WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+UNION ALL SELECT 'dlq_events', 'id', CAST(id AS VARCHAR), COUNT(*)
+  FROM dlq_events WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'subscriptions' AS table_name, 'customer_id' AS column_name, s.id AS row_id, s.customer_id AS value
+  FROM subscriptions s WHERE s.customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = s.customer_id)
+UNION ALL SELECT 'transactions', 'subscription_id', t.id, t.subscription_id
+  FROM transactions t WHERE t.subscription_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM subscriptions s WHERE s.id = t.subscription_id)
+UNION ALL SELECT 'transactions', 'customer_id', t.id, t.customer_id
+  FROM transactions t WHERE t.customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = t.customer_id)
+UNION ALL SELECT 'lifecycle_events', 'subscription_id', CAST(l.id AS VARCHAR), l.subscription_id
+  FROM lifecycle_events l WHERE l.subscription_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM subscriptions s WHERE s.id = l.subscription_id)
+UNION ALL SELECT 'lifecycle_events', 'customer_id', CAST(l.id AS VARCHAR), l.customer_id
+  FROM lifecycle_events l WHERE l.customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = l.customer_id)
+"""
+
+CHECK_BUSINESS_RULES_SQL = """
+SELECT 'customers' AS table_name, 'email_format' AS rule, id AS row_id FROM customers
+  WHERE email IS NOT NULL AND NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]*\\.[^@\\s]*')
+UNION ALL SELECT 'customers', 'country_code', id FROM customers
+  WHERE country IS NOT NULL AND NOT regexp_full_match(country, '[A-Z]{2}')
+UNION ALL SELECT 'subscriptions', 'amount_positive', id FROM subscriptions WHERE amount_usd <= 0
+UNION ALL SELECT 'subscriptions', 'expiry_after_start', id FROM subscriptions WHERE expires_at <= started_at
+UNION ALL SELECT 'subscriptions', 'known_plan', id FROM subscriptions
+  WHERE plan NOT IN ('basic', 'premium', 'enterprise')
+UNION ALL SELECT 'subscriptions', 'cancelled_at_status', id FROM subscriptions
+  WHERE (status = 'cancelled') <> (cancelled_at IS NOT NULL)
+UNION ALL SELECT 'transactions', 'refund_negative', id FROM transactions
+  WHERE event_type = 'refund' AND amount_usd >= 0
+UNION ALL SELECT 'transactions', 'kafka_lineage', id FROM transactions
+  WHERE (CAST(kafka_offset IS NULL AS INT) + CAST(kafka_partition IS NULL AS INT)
+         + CAST(kafka_topic IS NULL AS INT)) BETWEEN 1 AND 2
+"""
