@@ -62,8 +62,10 @@ def write_topics(messages: DataFrame, folder: str) -> None:
 
     Each (topic, partition) is numbered from offset 0 in the order given by `order_by` upstream;
     the write is an overwrite of the whole output, so a retried write leaves exactly one copy.
+    Range partitioning on the offset splits a hot topic partition over several tasks, each
+    writing one contiguous offset run.
     """
-    (messages.repartition("topic", "partition")
+    (messages.repartitionByRange("topic", "partition", "offset")
      .sortWithinPartitions("topic", "partition", "offset")
      .write.mode("overwrite").partitionBy("topic").parquet(folder))
 

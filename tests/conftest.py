@@ -11,7 +11,8 @@ from subcycle.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="subcycle-tests", shuffle_partitions=4)
+    s = build_session("local[4]", app_name="subcycle-tests", shuffle_partitions=4,
+                      **{"spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="subcycle-test-"))
     yield s
