@@ -140,12 +140,16 @@ AMOUNT_TABLES = ("subscriptions", "transactions")
 
 
 def _violations(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
-    """One row per (row, column, rule) whose predicate holds, from one pass over the table."""
+    """One row per (row id, column, rule) whose predicate holds, from one pass over the table.
+
+    Rows sharing an id report a violation once; only the violations are shuffled to drop the repeats.
+    """
     arr = F.array_compact(F.array(*[F.when(F.coalesce(pred, F.lit(False)),
                                            F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
                                     for col, rule, pred in checks]))
     out = df.select(F.col("id").cast("string").alias("row_id"), F.explode(arr).alias("v"))
-    return out.select(F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.rule")
+    return (out.select(F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.rule")
+            .dropDuplicates())
 
 
 def check_columns(spark: SparkSession, base: str) -> DataFrame:
@@ -401,3 +405,63 @@ UNION ALL SELECT 'transactions', 'kafka_lineage', id FROM transactions
   WHERE (CAST(kafka_offset IS NULL AS INT) + CAST(kafka_partition IS NULL AS INT)
          + CAST(kafka_topic IS NULL AS INT)) BETWEEN 1 AND 2
 """
+
+
+# Column checks stated directly: every NOT NULL, enum, length and amount-range violation, one row per key.
+CHECK_COLUMNS_SQL = """
+WITH v(table_name, row_id, column_name, rule) AS (
+  SELECT 'customers', CAST(id AS VARCHAR), 'email', 'not_null' FROM customers WHERE email IS NULL
+  UNION SELECT 'customers', CAST(id AS VARCHAR), 'created_at', 'not_null' FROM customers WHERE created_at IS NULL
+  UNION SELECT 'customers', CAST(id AS VARCHAR), 'updated_at', 'not_null' FROM customers WHERE updated_at IS NULL
+  UNION SELECT 'customers', CAST(id AS VARCHAR), 'email', 'length' FROM customers WHERE length(email) > 255
+  UNION SELECT 'customers', CAST(id AS VARCHAR), 'name', 'length' FROM customers WHERE length(name) > 255
+  UNION SELECT 'customers', CAST(id AS VARCHAR), 'country', 'length' FROM customers WHERE length(country) > 10
+  UNION SELECT 'subscriptions', CAST(id AS VARCHAR), c, 'not_null' FROM subscriptions,
+    (VALUES ('customer_id'), ('plan'), ('status'), ('started_at'), ('expires_at'), ('amount_usd'),
+            ('auto_renew'), ('created_at'), ('updated_at')) AS n(c)
+    WHERE (c = 'customer_id' AND customer_id IS NULL) OR (c = 'plan' AND plan IS NULL)
+       OR (c = 'status' AND status IS NULL) OR (c = 'started_at' AND started_at IS NULL)
+       OR (c = 'expires_at' AND expires_at IS NULL) OR (c = 'amount_usd' AND amount_usd IS NULL)
+       OR (c = 'auto_renew' AND auto_renew IS NULL) OR (c = 'created_at' AND created_at IS NULL)
+       OR (c = 'updated_at' AND updated_at IS NULL)
+  UNION SELECT 'subscriptions', CAST(id AS VARCHAR), 'status', 'enum' FROM subscriptions
+    WHERE status NOT IN ('active', 'expired', 'cancelled', 'pending_renewal', 'suspended')
+  UNION SELECT 'subscriptions', CAST(id AS VARCHAR), 'plan', 'length' FROM subscriptions WHERE length(plan) > 50
+  UNION SELECT 'subscriptions', CAST(id AS VARCHAR), 'amount_usd', 'numeric' FROM subscriptions
+    WHERE abs(amount_usd) >= 100000000
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), c, 'not_null' FROM transactions,
+    (VALUES ('subscription_id'), ('customer_id'), ('event_type'), ('status'), ('processed_at')) AS n(c)
+    WHERE (c = 'subscription_id' AND subscription_id IS NULL) OR (c = 'customer_id' AND customer_id IS NULL)
+       OR (c = 'event_type' AND event_type IS NULL) OR (c = 'status' AND status IS NULL)
+       OR (c = 'processed_at' AND processed_at IS NULL)
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), 'event_type', 'enum' FROM transactions
+    WHERE event_type NOT IN ('new_subscription', 'renewal', 'cancellation', 'refund', 'expiry', 'extension')
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), 'status', 'enum' FROM transactions
+    WHERE status NOT IN ('success', 'failed', 'refunded', 'pending')
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), 'idempotency_key', 'length' FROM transactions
+    WHERE length(idempotency_key) > 255
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), 'kafka_topic', 'length' FROM transactions
+    WHERE length(kafka_topic) > 255
+  UNION SELECT 'transactions', CAST(id AS VARCHAR), 'amount_usd', 'numeric' FROM transactions
+    WHERE abs(amount_usd) >= 100000000
+  UNION SELECT 'lifecycle_events', CAST(id AS VARCHAR), c, 'not_null' FROM lifecycle_events,
+    (VALUES ('subscription_id'), ('customer_id'), ('event_type'), ('created_at')) AS n(c)
+    WHERE (c = 'subscription_id' AND subscription_id IS NULL) OR (c = 'customer_id' AND customer_id IS NULL)
+       OR (c = 'event_type' AND event_type IS NULL) OR (c = 'created_at' AND created_at IS NULL)
+  UNION SELECT 'lifecycle_events', CAST(id AS VARCHAR), 'previous_status', 'enum' FROM lifecycle_events
+    WHERE previous_status NOT IN ('active', 'expired', 'cancelled', 'pending_renewal', 'suspended')
+  UNION SELECT 'lifecycle_events', CAST(id AS VARCHAR), 'new_status', 'enum' FROM lifecycle_events
+    WHERE new_status NOT IN ('active', 'expired', 'cancelled', 'pending_renewal', 'suspended')
+  UNION SELECT 'lifecycle_events', CAST(id AS VARCHAR), 'event_type', 'enum' FROM lifecycle_events
+    WHERE event_type NOT IN ('new_subscription', 'renewal', 'cancellation', 'refund', 'expiry', 'extension')
+  UNION SELECT 'lifecycle_events', CAST(id AS VARCHAR), 'performed_by', 'length' FROM lifecycle_events
+    WHERE length(performed_by) > 100
+  UNION SELECT 'dlq_events', CAST(id AS VARCHAR), c, 'not_null' FROM dlq_events,
+    (VALUES ('source_topic'), ('event_payload'), ('created_at')) AS n(c)
+    WHERE (c = 'source_topic' AND source_topic IS NULL) OR (c = 'event_payload' AND event_payload IS NULL)
+       OR (c = 'created_at' AND created_at IS NULL)
+  UNION SELECT 'dlq_events', CAST(id AS VARCHAR), 'source_topic', 'length' FROM dlq_events
+    WHERE length(source_topic) > 255
+)
+SELECT table_name, row_id, column_name, rule FROM v
+"""
