@@ -327,3 +327,68 @@ FROM (SELECT topic, COUNT(*) AS rows FROM messages GROUP BY topic) r
 JOIN (SELECT topic, SUM(n) AS positions, SUM(n - 1) AS resent_values FROM per_value GROUP BY topic) p
   USING (topic)
 """
+
+# Distinct positions of the six event topics with their value as a JSON object, NULL when the bytes are not
+# valid UTF-8 holding exactly one object; shared by the routing, envelope and mix reference SQL below.
+_EVENT_OBJECTS_CTE = """
+m AS (
+  SELECT DISTINCT topic, partition, "offset", value FROM messages
+  WHERE topic IN ('sub.new_subscription', 'sub.renewal', 'sub.cancellation', 'sub.refund', 'sub.expiry',
+                  'sub.extension')
+), t AS (
+  SELECT topic, partition, "offset", try(decode(value)) AS txt FROM m
+), o AS (
+  SELECT topic, partition, "offset",
+         CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS obj
+  FROM t
+)"""
+
+
+def _json_string(key: str) -> str:
+    return f"CASE WHEN json_type(obj, '$.{key}') = 'VARCHAR' THEN json_extract_string(obj, '$.{key}') END"
+
+
+# Routing of each position by the event type written in its payload.
+TOPIC_ROUTE_SQL = f"""
+WITH {_EVENT_OBJECTS_CTE}, r AS (
+  SELECT topic, partition, "offset", {_json_string("event_type")} AS event_type FROM o
+)
+SELECT topic, partition, "offset", event_type,
+       CASE WHEN event_type IN ('new_subscription', 'renewal', 'cancellation', 'refund', 'expiry', 'extension')
+            THEN 'sub.' || event_type END AS route_topic,
+       coalesce(topic = 'sub.' || event_type
+                AND event_type IN ('new_subscription', 'renewal', 'cancellation', 'refund', 'expiry',
+                                   'extension'), false) AS on_route
+FROM r
+"""
+
+# The seven envelope fields of each position, JSON strings only, as written.
+ENVELOPE_PEEK_SQL = f"""
+WITH {_EVENT_OBJECTS_CTE}
+SELECT topic, partition, "offset",
+       {_json_string("event_id")} AS event_id,
+       {_json_string("event_type")} AS event_type,
+       {_json_string("event_version")} AS event_version,
+       {_json_string("occurred_at")} AS occurred_at,
+       {_json_string("subscription_id")} AS subscription_id,
+       {_json_string("customer_id")} AS customer_id,
+       {_json_string("idempotency_key")} AS idempotency_key
+FROM o
+"""
+
+# Observed share of each event type among decodable positions, against the expected mix.
+EVENT_MIX_SQL = f"""
+WITH {_EVENT_OBJECTS_CTE}, typed AS (
+  SELECT {_json_string("event_type")} AS event_type FROM o
+), expected(event_type, expected_share) AS (
+  VALUES ('renewal', 0.40), ('new_subscription', 0.25), ('expiry', 0.15), ('cancellation', 0.10),
+         ('refund', 0.07), ('extension', 0.03)
+), counts AS (
+  SELECT e.event_type, CAST(e.expected_share AS DOUBLE) AS expected_share,
+         (SELECT count(*) FROM typed t WHERE t.event_type = e.event_type) AS events
+  FROM expected e
+)
+SELECT event_type, events, events / sum(events) OVER () AS share, expected_share,
+       events / sum(events) OVER () - expected_share AS deviation
+FROM counts
+"""
