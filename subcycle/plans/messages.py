@@ -392,3 +392,38 @@ SELECT event_type, events, events / sum(events) OVER () AS share, expected_share
        events / sum(events) OVER () - expected_share AS deviation
 FROM counts
 """
+
+# Per-topic health of all 13 topics: positions, undecodable values, keys differing from the payload
+# subscription, and the depth of each event topic's dead-letter topic.
+TOPIC_HEALTH_SQL = """
+WITH names(topic) AS (
+  VALUES ('sub.new_subscription'), ('sub.renewal'), ('sub.cancellation'), ('sub.refund'), ('sub.expiry'),
+         ('sub.extension'), ('sub.new_subscription.dlq'), ('sub.renewal.dlq'), ('sub.cancellation.dlq'),
+         ('sub.refund.dlq'), ('sub.expiry.dlq'), ('sub.extension.dlq'), ('sub.audit_log')
+), m AS (
+  SELECT DISTINCT topic, partition, "offset", key, value FROM messages
+), t AS (
+  SELECT topic, key, try(decode(value)) AS txt FROM m
+), o AS (
+  SELECT topic, key, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS obj
+  FROM t
+), s AS (
+  SELECT topic, key, obj,
+         CASE WHEN json_type(obj, '$.subscription_id') = 'VARCHAR'
+              THEN json_extract_string(obj, '$.subscription_id') END AS sub
+  FROM o
+), per AS (
+  SELECT topic, count(*) AS messages, count(*) FILTER (WHERE obj IS NULL) AS undecodable,
+         count(*) FILTER (WHERE obj IS NOT NULL AND sub IS NOT NULL
+                          AND (key IS NULL OR try(decode(key)) IS NULL
+                               OR lower(decode(key)) <> lower(sub))) AS key_mismatch
+  FROM s GROUP BY topic
+)
+SELECT n.topic, coalesce(p.messages, 0) AS messages, coalesce(p.undecodable, 0) AS undecodable,
+       coalesce(p.key_mismatch, 0) AS key_mismatch,
+       CASE WHEN n.topic NOT LIKE '%.dlq' AND n.topic <> 'sub.audit_log'
+            THEN coalesce(d.messages, 0) END AS dlq_depth
+FROM names n
+LEFT JOIN per p ON p.topic = n.topic
+LEFT JOIN per d ON d.topic = n.topic || '.dlq'
+"""
