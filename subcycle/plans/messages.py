@@ -427,3 +427,27 @@ FROM names n
 LEFT JOIN per p ON p.topic = n.topic
 LEFT JOIN per d ON d.topic = n.topic || '.dlq'
 """
+
+# Keys outside each event type's closed schema (the envelope plus the type's own fields), sorted as written.
+SCHEMA_DRIFT_SQL = f"""
+WITH {_EVENT_OBJECTS_CTE}, typed AS (
+  SELECT topic, partition, "offset", {_json_string("event_type")} AS event_type, json_keys(obj) AS keys
+  FROM o WHERE obj IS NOT NULL
+), extra AS (
+  SELECT topic, partition, "offset", event_type,
+         list_sort(list_filter(keys, lambda k: NOT list_contains(
+           ['event_id', 'event_type', 'event_version', 'occurred_at', 'subscription_id', 'customer_id',
+            'idempotency_key'] ||
+           CASE event_type
+             WHEN 'new_subscription' THEN ['plan', 'amount_usd', 'expires_at', 'auto_renew', 'source']
+             WHEN 'renewal' THEN ['plan', 'amount_usd', 'previous_expiry', 'new_expiry', 'renewal_attempt']
+             WHEN 'cancellation' THEN ['reason', 'cancelled_by', 'effective_date', 'refund_eligible']
+             WHEN 'refund' THEN ['transaction_id', 'refund_amount', 'original_amount', 'reason', 'initiated_by']
+             WHEN 'expiry' THEN ['plan', 'expired_at', 'auto_renew']
+             WHEN 'extension' THEN ['extended_by_days', 'previous_expiry', 'new_expiry', 'reason', 'extended_by']
+           END, k))) AS extra_keys
+  FROM typed
+  WHERE event_type IN ('new_subscription', 'renewal', 'cancellation', 'refund', 'expiry', 'extension')
+)
+SELECT topic, partition, "offset", event_type, extra_keys FROM extra WHERE len(extra_keys) > 0
+"""
