@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "subcycle", shuffle_partitions: int | None = None,
@@ -66,10 +65,12 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A plain file path for a file: URI, for tests that inspect written files."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` once to a fresh folder under the shared folder and read it back.
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+    This cuts the lineage: later uses read the rows instead of computing them again, and a lost executor
+    costs no more than the tasks it was running.
+    """
+    path = output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
