@@ -191,7 +191,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text: str, labe
     """Learn word vectors from all of `docs` and the network from `labels` (`id_col`, `label` 0 or 1).
 
     The network is trained on the driver with at most about `max_training_rows` labelled documents, picked by a
-    hash of their ids. Rows with a null id or label teach nothing, nor do labels without a document.
+    hash of their ids; those few labels are broadcast. Rows with a null id or label teach nothing, nor do labels without a document.
     """
     vectors = word_vectors(docs, text)
     known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull())
@@ -204,8 +204,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text: str, labe
         for texts in batches:
             yield pd.Series([pooled(t, vectors, rows).tobytes() for t in texts], dtype=object)
 
-    rows = (docs.where(picked).select(id_col, pool(F.col(text)).alias("_vector"))
-            .join(known.where(picked).select(id_col, F.col(label).alias("_label")), id_col)
+    taught = F.broadcast(known.where(picked).select(id_col, F.col(label).alias("_label")))
+    rows = (docs.select(id_col, text).join(taught, id_col).select(id_col, "_label", pool(F.col(text)).alias("_vector"))
             .orderBy(F.xxhash64(F.col(id_col), F.lit(5)), id_col).select("_vector", "_label").toPandas())
     x = np.frombuffer(b"".join(rows["_vector"]), np.float32).reshape(-1, 2 * DIMENSIONS + 1).astype(np.float64)
     return train(vectors, x, rows["_label"].to_numpy(np.float64))

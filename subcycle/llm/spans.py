@@ -110,7 +110,7 @@ def _compare(shard: pd.DataFrame) -> pd.DataFrame:
     hashes, ids = joined(often, "hashes", np.uint64), joined(often, "ids", np.int64)
     order = np.lexsort((ids, hashes))
     seen, first = np.unique(hashes[order], return_index=True)
-    out = [(True, int(i), None, None, None, int(h)) for i, h in zip(ids[order][first], seen.view(np.int64))]
+    out = [(True, int(i), 0, -1, b"", int(h)) for i, h in zip(ids[order][first], seen.view(np.int64))]
 
     ids, keys = joined(rest, "ids", np.int64), joined(rest, "keys", np.int64)
     counts, hashes = joined(rest, "counts", np.int32), joined(rest, "hashes", np.uint64)
@@ -124,8 +124,8 @@ def _compare(shard: pd.DataFrame) -> pd.DataFrame:
         ends = np.cumsum(counts)
         for d in np.flatnonzero(np.logical_or.reduceat(taken, ends - counts)):
             bits = np.packbits(taken[ends[d] - counts[d]:ends[d]]).tobytes()
-            out.append((False, int(ids[d]), int(keys[d]), int(shard["shard"].iloc[0]), bits, None))
-    return pd.DataFrame(out, columns=columns).astype({"key": "Int64", "shard": "Int32", "hash": "Int64"})
+            out.append((False, int(ids[d]), int(keys[d]), int(shard["shard"].iloc[0]), bits, 0))
+    return pd.DataFrame(out, columns=columns)
 
 
 def _remove(text: str | None, doc_id: int, answers: list, length: int, shards: int, common: np.ndarray,

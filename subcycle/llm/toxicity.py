@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,9 +24,11 @@ INSULTS = ("bastard", "clown", "crap", "creep", "degenerate", "dimwit", "disgust
 SECOND_PERSON = ("you", "your", "yours", "yourself", "youre", "u", "ur", "dich", "dein", "toi", "vous", "usted", "ustedes")
 # Characters that stand for letters in disguised words, and those letters.
 DISGUISES, DISGUISED = "013457@$!", "oieastasi"
+LETTERS = re.compile(r"[^\W\d_]+")
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PUNCTUATION = "!?.,;:*#%&$@^~|\"'()[]{}<>/\\+=_-"
-FEATURES = ("insult_share", "insults", "disguised_share", "addressed_share", "capital_share", "punctuation_share",
+STEM_LETTERS = (3, 4, 5, 6, 7)
+FEATURES = ("learned_share", "learned", "insult_share", "insults", "disguised_share", "addressed_share", "capital_share", "punctuation_share",
             "obfuscated_share", "length")
 
 
@@ -31,7 +37,7 @@ def _any_of(words: tuple[str, ...]) -> str:
 
 
 def text_features(text: Column) -> list[Column]:
-    """The features of a whole text, named as in `FEATURES`; all are 0 for null and empty texts."""
+    """The features of a whole text but the learned ones, named as in `FEATURES`; 0 for null and empty texts."""
     text = F.coalesce(text, F.lit(""))
     lower = F.lower(text)
     count = lambda of, pattern: F.regexp_count(of, F.lit(pattern)).cast("double")
@@ -43,7 +49,49 @@ def text_features(text: Column) -> list[Column]:
     values = (insults / words, insults, F.greatest(plain - insults, F.lit(0.0)) / words, count(lower, near) / words,
               among(CAPITALS) / length, among(PUNCTUATION) / length,
               count(text, r"\p{L}[0-9@$!*]+\p{L}") / words, F.log1p(words))
-    return [v.alias(name) for v, name in zip(values, FEATURES)]
+    return [v.alias(name) for v, name in zip(values, FEATURES[2:])]
+
+
+def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str, max_rows: int = 20_000,
+                support: int = 5, lift: float = 15.0) -> set[str]:
+    """Beginnings of words that mark toxic documents in any language: `lift` times as frequent there as elsewhere.
+
+    Counted in at most about `max_rows` labelled documents, picked by a hash of their ids; those few labels are
+    broadcast. A stem must occur in `support` toxic documents at least.
+    """
+    share = min(1.0, max_rows / max(1, labels.count()))
+    picked = labels.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    totals = picked.agg(F.sum(label).alias("toxic"), F.sum(1 - F.col(label)).alias("clean")).first()
+    if not totals["toxic"] or not totals["clean"]:
+        return set()
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(\p{L}+)"), F.lit(1)))
+    stems = F.flatten(F.transform(words, lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LETTERS])))
+    found = (docs.select(id_col, text).join(F.broadcast(picked), id_col)
+             .select(F.explode(F.array_distinct(stems)).alias("stem"), F.col(label).alias("_label")).groupBy("stem")
+             .agg(F.sum("_label").alias("toxic"), F.sum(1 - F.col("_label")).alias("clean")))
+    marked = found.where((F.col("toxic") >= support) & (F.length("stem") >= STEM_LETTERS[0]) & (
+        F.col("toxic") / totals["toxic"] >= lift * (F.col("clean") + 1) / (totals["clean"] + 1)))
+    return {r["stem"] for r in marked.select("stem").collect()}
+
+
+def learned_words(text: Column, stems: set[str]) -> Column:
+    """How many words of a text begin with one of the stems."""
+
+    class Marked(dict):
+        def __missing__(self, word: str) -> bool:
+            if len(self) > 500_000:
+                self.clear()
+            self[word] = found = any(word[:n] in stems for n in STEM_LETTERS)
+            return found
+
+    @F.pandas_udf("double")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        marked = Marked()
+        for texts in batches:
+            yield pd.Series([float(sum(map(marked.__getitem__, LETTERS.findall(t.lower())))) if t else 0.0 for t in texts],
+                            dtype="float64")
+
+    return count(text)
 
 
 class ToxicityModel:
@@ -72,19 +120,15 @@ def _boosted(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
     return trees.transform(_assembled(features)).withColumn("_raw", vector_to_array("_probability")[1])
 
 
-def fit_toxicity(features: DataFrame, labels: DataFrame, id_col: str, label: str, trees: int = 20, depth: int = 3
-                 ) -> ToxicityModel:
-    """Learn from `features` (`id_col` and the columns `FEATURES`) and `labels` (`id_col`, `label` 0 or 1).
+def _part(id_col: str) -> Column:
+    """From 0 to 7, by a hash of the id: which part of the fitting a labelled document serves."""
+    return F.pmod(F.xxhash64(F.col(id_col), F.lit(3)), F.lit(8))
 
-    The trees learn from about three quarters of the labelled documents and the calibration from the rest,
-    picked by a hash of their ids. Rows with a null id or label teach nothing. With one label only, every text
-    gets the share of label 1 (0.5 without labels) as its score.
-    """
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull()) \
-        .select(id_col, F.col(label).cast("double").alias("_label"))
-    rows = stored(features.join(known, id_col).withColumn("_quarter", F.pmod(F.xxhash64(F.col(id_col), F.lit(3)), F.lit(4))),
-                  "toxicity-training")
-    training, rest = rows.where("_quarter > 0"), rows.where("_quarter = 0")
+
+def fit_toxicity(rows: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityModel:
+    """Learn from rows with the columns `FEATURES`, `_label` (0 or 1) and `_part`: the calibration from part 0,
+    the trees from the others. With one label only, every text gets the share of label 1 (0.5 without rows)."""
+    training, rest = rows.where("_part > 0"), rows.where("_part = 0")
     share = rows.agg(F.avg("_label")).first()[0]
     if training.select("_label").distinct().count() < 2:
         return ToxicityModel(None, None, 0.5 if share is None else float(share))
@@ -99,6 +143,16 @@ def fit_toxicity(features: DataFrame, labels: DataFrame, id_col: str, label: str
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str) -> DataFrame:
-    """`id_col, score` for every row of `docs`, after learning from `labels`."""
-    features = stored(docs.select(id_col, *text_features(F.col(text))), "text-features")
-    return fit_toxicity(features, labels, id_col, label).with_score(features).select(id_col, "score")
+    """`id_col, score` for every row of `docs`, after learning from `labels` (`id_col`, `label` 0 or 1).
+
+    Half of the labelled documents give the learned part of the lexicon, the other half the trees and their
+    calibration, so that the trees see how well the lexicon does on documents that it wasn't made from. Rows
+    with a null id or label teach nothing. Null texts are scored as empty ones, repeated rows alike.
+    """
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull()) \
+        .select(id_col, F.col(label).cast("double").alias("_label"), _part(id_col).alias("_part"))
+    stems = learn_stems(docs, known.where("_part >= 4").select(id_col, "_label"), id_col, text, "_label")
+    features = docs.select(id_col, *text_features(F.col(text)), learned_words(F.col(text), stems).alias("learned"))
+    features = stored(features.withColumn("learned_share", F.col("learned") / F.exp("length")), "text-features")
+    rows = stored(features.join(known.where("_part < 4"), id_col), "toxicity-training")
+    return fit_toxicity(rows).with_score(features).select(id_col, "score")
