@@ -106,7 +106,8 @@ class Value:
         numeral = (F.when(self.s.rlike(DECIMAL_PATTERN), self.s)
                    .when(self.t.isin(*INT_TYPES) | self.t.startswith("DECIMAL") | (self.t == "DOUBLE"),
                          F.try_variant_get(self.x, "$", "string")))
-        return numeral.try_cast("decimal(38,18)")
+        # A digit beyond the type's 18 places would be rounded away.
+        return F.when(~numeral.rlike(r"\.\d{18}\d*[1-9]"), numeral.try_cast("decimal(38,18)"))
 
     def as_time(self) -> Column:
         return time_value(self.s)

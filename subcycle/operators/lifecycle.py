@@ -23,29 +23,12 @@ from ..functions import jsonv as J
 from ..functions import model as M
 from . import events as E
 
-NONE = "~"
 ORDER = ("occurred_at", "event_id", "topic", "partition", "offset")
 CARRIED = tuple(n for n, _ in M.wide_columns() if n not in ("event_id", "occurred_at"))
 SNAPSHOT_COLUMNS = ("id", "customer_id", "plan", "status", "started_at", "expires_at", "cancelled_at",
                     "amount_usd", "auto_renew", "created_at", "updated_at")
 
 
-def transition_map() -> Column:
-    """'<status before>|<event type>' -> status after, for the 17 allowed transitions."""
-    parts = []
-    for (before, etype), after in C.TRANSITIONS.items():
-        parts += [F.lit(f"{before or NONE}|{etype}"), F.lit(after)]
-    return F.create_map(*parts)
-
-
-def resolve_transition(status: Column, event_type: Column) -> tuple[Column, Column, Column]:
-    """(is_valid, new_status, reason) of one step; a status outside the five allows nothing."""
-    after = F.try_element_at(transition_map(), F.concat(F.coalesce(status, F.lit(NONE)), F.lit("|"), event_type))
-    reason = F.when(after.isNull(), F.concat(F.lit("transition not allowed: "),
-                                              F.coalesce(status, F.lit("none")), F.lit(" -> "), event_type))
-    return after.isNotNull(), after, reason
-
-
 def valid_events(decoded: DataFrame) -> DataFrame:
     """Wide rows with their `valid` flag; the replay collects only valid ones and drops copies.
 
@@ -70,38 +53,58 @@ def _event_struct(carry: tuple[str, ...] = ()) -> Column:
     return F.struct(*fields)
 
 
+# The fold's state is small: a code for the status (its place in C.STATUSES, - for none, ? for any other), how many
+# events were seen, which one set the amount, and the applied keys that occur again. Each event adds a short token
+# to one text (outcome, status code, event that set the amount), since an array would be copied whole at each step.
 FOLD = """
 aggregate(evs,
-  named_struct('st', start_status, 'amt', start_amount,
-               'keys', cast(array() as array<string>),
-               'outs', cast(array() as array<struct<outcome:string,status_before:string,status_after:string,
-                                                   amount_after:decimal(10,2)>>)),
+  named_struct('c', START, 'n', 0, 'p', -1, 'keys', cast(array() as array<string>), 'outs', ''),
   (acc, e) -> case
     when e.in_ledger or (e.idempotency_key is not null and array_contains(acc.keys, e.idempotency_key)) then
-      named_struct('st', acc.st, 'amt', acc.amt, 'keys', acc.keys,
-        'outs', concat(acc.outs, array(named_struct('outcome', 'duplicate', 'status_before', acc.st,
-                                                    'status_after', acc.st, 'amount_after', acc.amt))))
-    when try_element_at(TRANSITIONS, concat(coalesce(acc.st, '~'), '|', e.event_type)) is null then
-      named_struct('st', acc.st, 'amt', acc.amt, 'keys', acc.keys,
-        'outs', concat(acc.outs, array(named_struct('outcome', 'rejected', 'status_before', acc.st,
-                                                    'status_after', acc.st, 'amount_after', acc.amt))))
+      named_struct('c', acc.c, 'n', acc.n + 1, 'p', acc.p, 'keys', acc.keys, 'outs', concat(acc.outs, 'd', acc.c, acc.p, ','))
+    when try_element_at(STEPS, concat(acc.c, e.event_type)) is null then
+      named_struct('c', acc.c, 'n', acc.n + 1, 'p', acc.p, 'keys', acc.keys, 'outs', concat(acc.outs, 'r', acc.c, acc.p, ','))
     else
-      named_struct('st', try_element_at(TRANSITIONS, concat(coalesce(acc.st, '~'), '|', e.event_type)),
-        'amt', if(e.event_type in ('new_subscription', 'renewal'), e.amount_usd, acc.amt),
-        'keys', if(e.idempotency_key is null, acc.keys, concat(acc.keys, array(e.idempotency_key))),
-        'outs', concat(acc.outs, array(named_struct('outcome', 'applied', 'status_before', acc.st,
-          'status_after', try_element_at(TRANSITIONS, concat(coalesce(acc.st, '~'), '|', e.event_type)),
-          'amount_after', if(e.event_type in ('new_subscription', 'renewal'), e.amount_usd, acc.amt)))))
+      named_struct('c', try_element_at(STEPS, concat(acc.c, e.event_type)), 'n', acc.n + 1,
+        'p', if(e.event_type in ('new_subscription', 'renewal'), acc.n, acc.p),
+        'keys', if(array_contains(again, e.idempotency_key), concat(acc.keys, array(e.idempotency_key)), acc.keys),
+        'outs', concat(acc.outs, 'a', try_element_at(STEPS, concat(acc.c, e.event_type)),
+                       if(e.event_type in ('new_subscription', 'renewal'), acc.n, acc.p), ','))
   end,
-  acc -> acc.outs)
+  acc -> split(acc.outs, ','))
+"""
+OUTCOMES = """
+transform(evs, (e, i) -> named_struct('e', e, 'o', named_struct(
+  'outcome', case left(tokens[i], 1) when 'a' then 'applied' when 'd' then 'duplicate' else 'rejected' end,
+  'status_before', if(i = 0, s_status, coalesce(try_element_at(NAMES, substr(get(tokens, i - 1), 2, 1)), s_status)),
+  'status_after', coalesce(try_element_at(NAMES, substr(tokens[i], 2, 1)), s_status),
+  'amount_after', if(substr(tokens[i], 3) = '-1', s_amount_usd, get(evs, cast(substr(tokens[i], 3) as int)).amount_usd))))
 """
 
 
-def _transitions_sql() -> str:
-    parts = []
-    for (before, etype), after in C.TRANSITIONS.items():
-        parts.append(f"'{before or NONE}|{etype}', '{after}'")
-    return "map(" + ", ".join(parts) + ")"
+def _sql_map(pairs: dict[str, str]) -> str:
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in pairs.items()) + ")"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for `body` with `name` standing for `value`, computed once; Spark may compute a column at each use."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _outcomes() -> Column:
+    """The events `_evs` in order, without copies, each with its outcome, starting from the stored row."""
+    code = {None: "-"} | {s: str(i) for i, s in enumerate(C.STATUSES)}
+    named = {s: c for s, c in code.items() if s}
+    steps = _sql_map({code[before] + etype: code[after] for (before, etype), after in C.TRANSITIONS.items()})
+    start = f"if(s_status is null, '-', coalesce(try_element_at({_sql_map(named)}, s_status), '?'))"
+    body = OUTCOMES.replace("NAMES", _sql_map({c: s for s, c in named.items()}))
+    for name, value in (("tokens", FOLD.replace("STEPS", steps).replace("START", start)),
+                        ("again", "array_distinct(filter(keys, (k, i) -> k = get(keys, i - 1)))"),
+                        ("keys", "sort_array(filter(transform(evs, e -> e.idempotency_key), k -> k is not null))"),
+                        ("evs", "filter(sorted, (e, i) -> i = 0 or not (e <=> get(sorted, i - 1)))"),
+                        ("sorted", "sort_array(_evs)")):
+        body = _let(name, value, body)
+    return F.expr(body)
 
 
 def replay_groups(events: DataFrame, subscriptions: DataFrame, keep_unmatched: bool = False,
@@ -118,14 +121,8 @@ def replay_groups(events: DataFrame, subscriptions: DataFrame, keep_unmatched: b
     how = "full_outer" if keep_unmatched else "left"
     j = grouped.join(stored, grouped["subscription_id"] == stored["s_id"], how)
     j = j.withColumn("subscription_id", F.coalesce(F.col("subscription_id"), F.col("s_id")))
-    j = j.withColumn("evs", F.sort_array(F.array_distinct(F.coalesce(
-        F.col("_evs"), F.array().cast(grouped.schema["_evs"].dataType))))).drop("_evs")
-    fold = FOLD.replace("TRANSITIONS", _transitions_sql())
-    j = (j.withColumn("start_status", F.col("s_status"))
-         .withColumn("start_amount", F.col("s_amount_usd"))
-         .withColumn("outs", F.expr(fold)))
-    z = F.arrays_zip(F.col("evs").alias("e"), F.col("outs").alias("o"))
-    j = j.withColumn("z", z).drop("evs", "outs", "start_status", "start_amount")
+    j = j.withColumn("_evs", F.coalesce("_evs", F.array().cast(grouped.schema["_evs"].dataType)))
+    j = j.withColumn("z", _outcomes()).drop("_evs")
     return _with_snapshot(j)
 
 

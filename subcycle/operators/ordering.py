@@ -1,9 +1,9 @@
 """Ordered numbering and exact percentiles without funnelling a group through one task.
 
 `global_rank` numbers rows 1..n inside each group in a total order. Rows are range-partitioned on
-(group, order), so a large group is split across many tasks; each task numbers its rows locally and a
-small table of per-(task, group) counts gives every task its starting offset. Only that table, whose size
-is bounded by tasks x groups, is joined back.
+(group, order), so a large group is split across many tasks, and stored with each row's task and place. Their
+counts per (task, group) then give every task its starting offset. Both are read from the stored rows: computed
+anew, the range boundaries could differ, and rows would be lost or numbered twice.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Offsets tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 200_000
+from ..session import stored
 
 
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
@@ -29,17 +28,20 @@ def keep_where(df: DataFrame, flag: str) -> DataFrame:
 
 def global_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], name: str = "rank"
                 ) -> DataFrame:
-    """Add `name`: 1-based position of each row within its group, in the total order `order_cols`."""
+    """Add `name`: 1-based position of each row within its group, in the total order `order_cols`.
+
+    Writes the ordered rows to the shared folder once.
+    """
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(*[F.col(c) for c in group_cols], *ordered)
-              .sortWithinPartitions(*[F.col(c) for c in group_cols], *ordered)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = stored(df.repartitionByRange(*[F.col(c) for c in group_cols], *ordered)
+                    .sortWithinPartitions(*[F.col(c) for c in group_cols], *ordered)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_mid", F.monotonically_increasing_id()), "ranked")
     stats = ranged.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_base", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = join_null_safe(ranged, F.broadcast(stats) if _small(stats) else stats, ["_pid", *group_cols])
-    return joined.withColumn(name, (F.col("_base") + F.col("_mid") - F.col("_first") + 1).cast("bigint")) \
+    stats = stored(stats.withColumn("_base", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n"), "rank-offsets")
+    return join_null_safe(ranged, stats, ["_pid", *group_cols]) \
+        .withColumn(name, (F.col("_base") + F.col("_mid") - F.col("_first") + 1).cast("bigint")) \
         .drop("_pid", "_mid", "_first", "_base")
 
 
@@ -53,11 +55,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_k_{c}" for c in cols])
 
 
-def _small(stats: DataFrame) -> bool:
-    """The offsets table has one row per (task, group); broadcast it only when it is provably small."""
-    return stats.count() <= BROADCAST_ROWS
-
-
 def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: dict[str, float]) -> DataFrame:
     """Continuous percentiles per group: linear interpolation at position (n-1)p of the sorted values.
 

@@ -43,6 +43,21 @@ def applied(spark: SparkSession, base: str, types: tuple[str, ...] | None = None
     return rows.filter(F.col("event_type").isin(*types)) if types else rows
 
 
+def resolve_transition(spark: SparkSession, base: str) -> DataFrame:
+    """The lifecycle rules: for each status and event type, whether the step is allowed and where it leads, and
+    how many history rows took it. A refund leaves the status as it is, shown as a null new status."""
+    steps = [(s, e, (s, e) in C.TRANSITIONS, None if e == "refund" else C.TRANSITIONS.get((s, e)))
+             for s in (None, *C.STATUSES) for e in C.EVENT_TYPES]
+    rules = spark.createDataFrame(steps, "current_status string, event_type string, is_valid boolean, new_status string")
+    taken = read_table(spark, base, "lifecycle_events").groupBy(
+        F.col("previous_status").alias("_status"), F.col("event_type").alias("_type")).agg(F.count("*").alias("_n"))
+    step = F.concat(F.coalesce("current_status", F.lit("no subscription")), F.lit(" -> "), "event_type")
+    return rules.join(taken, rules["current_status"].eqNullSafe(taken["_status"]) & (F.col("event_type") == F.col("_type")), "left") \
+        .select("current_status", "event_type", "is_valid", "new_status",
+                F.concat(F.when(F.col("is_valid"), "allowed: ").otherwise("not allowed: "), step).alias("reason"),
+                F.coalesce("_n", F.lit(0)).cast("bigint").alias("recorded"))
+
+
 def lifecycle_replay(spark: SparkSession, base: str, as_of: datetime | None = None) -> DataFrame:
     rows = L.replay_rows(replay(spark, base, as_of=as_of))
     return rows.select(*POS, "subscription_id", "seq", "event_id", "event_type", "occurred_at", "outcome",
@@ -91,7 +106,12 @@ def history_table_rows(log: DataFrame) -> DataFrame:
 
 
 def append_new(prior: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Prior rows plus the new rows whose key is not stored yet (a stored row wins), so reruns add nothing."""
+    """Prior rows plus the new rows whose key is not stored yet (a stored row wins), so reruns add nothing.
+
+    Of new rows with one key, as when an event was sent again, the smallest is added.
+    """
+    others = [c for c in prior.columns if c != key]
+    new = new.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*")
     fresh = new.join(prior.select(F.col(key).alias("_k")), new[key] == F.col("_k"), "left_anti")
     return prior.unionByName(fresh.select(*prior.columns))
 

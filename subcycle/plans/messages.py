@@ -148,11 +148,12 @@ def _valid(spark: SparkSession, base: str, as_of: datetime | None = None, extra:
     return E.keep_after_dedup(E.wide(d, "valid", "supplied_key", *extra), "valid")
 
 
-def first_per_event(df: DataFrame) -> DataFrame:
-    """One row per event_id, the first by (topic, partition, offset); partial aggregation keeps it skew-safe."""
-    others = [c for c in df.columns if c not in POS and c != "event_id"]
+def first_per_event(df: DataFrame, *apart: str) -> DataFrame:
+    """One row per event_id (and value of the columns `apart`), the first by (topic, partition, offset)."""
+    keys = ["event_id", *apart]
+    others = [c for c in df.columns if c not in POS and c not in keys]
     packed = F.min(F.struct(*[F.col(c) for c in POS], *[F.col(c) for c in others])).alias("_r")
-    return df.groupBy("event_id").agg(packed).select("event_id", "_r.*")
+    return df.groupBy(*keys).agg(packed).select(*keys, "_r.*")
 
 
 def valid_events_once(spark: SparkSession, base: str, types: tuple[str, ...] | None = None,
@@ -197,7 +198,9 @@ def list_price_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 def refund_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Refund totals per charged transaction, with the charge found in the ledger or on the topics."""
-    ev = valid_events_once(spark, base, ("refund", "new_subscription", "renewal"))
+    ev = _valid(spark, base).filter(F.col("event_type").isin("refund", "new_subscription", "renewal"))
+    # A refund and a charge may carry the same id; neither hides the other.
+    ev = first_per_event(ev.withColumn("is_refund", F.col("event_type") == "refund"), "is_refund")
     refunds = (ev.filter(F.col("event_type") == "refund").groupBy("transaction_id")
                .agg(F.count("*").alias("refunds"), F.sum("refund_amount").cast("decimal(20,2)")
                     .alias("refunded_total")))

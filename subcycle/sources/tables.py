@@ -1,11 +1,14 @@
 """Reading the input tables with declared schemas, and writing versioned tables with a commit marker.
 
-A versioned table lives in `<root>/<name>/v=<version>/`; `<root>/<name>/_COMMITTED/<version>` is written
-after the data, so readers pick the newest committed version and never see a half-written one.
+Every write of a version goes to a new folder `<root>/<name>/v=<version>/<attempt>/`. The marker
+`<root>/<name>/_COMMITTED/<version>` names that folder and is replaced after the data is complete, so readers see
+the old rows or the new ones, also while a version is written again or if that fails.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
@@ -33,15 +36,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def write_version(df: DataFrame, root: str, name: str, version: str, partition_by: list[str] | None = None
                   ) -> str:
-    """Write `df` as one version of a table, then commit it. Rewriting a version replaces it whole."""
+    """Write `df` as one version of a table, then commit it, and return its folder."""
     spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}/v={version}"
-    writer = df.write.mode("overwrite")
+    attempt = uuid.uuid4().hex
+    path = f"{root.rstrip('/')}/{name}/v={version}/{attempt}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_COMMITTED/{version}")
-    fs.create(marker, True).close()
+    marker = f"{root.rstrip('/')}/{name}/_COMMITTED/{version}"
+    fs, ready = _fs(spark, f"{marker}.{attempt}.tmp")
+    out = fs.create(ready, True)
+    out.write(attempt.encode())
+    out.close()
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(ready.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(ready, jvm.org.apache.hadoop.fs.Path(marker), options)
     return path
 
 
@@ -50,7 +62,7 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     if not _exists(spark, folder):
         return []
     fs, p = _fs(spark, folder)
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+    return sorted(n for s in fs.listStatus(p) if not (n := s.getPath().getName()).endswith(".tmp"))
 
 
 def read_version(spark: SparkSession, root: str, name: str, schema: str, version: str | None = None
@@ -62,4 +74,8 @@ def read_version(spark: SparkSession, root: str, name: str, schema: str, version
     chosen = version or versions[-1]
     if chosen not in versions:
         raise FileNotFoundError(f"version {chosen} of {name} is not committed")
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/v={chosen}")
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_COMMITTED/{chosen}")
+    file = fs.open(marker)
+    attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    file.close()
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/v={chosen}/{attempt}")

@@ -3,6 +3,7 @@ low-latency lifecycle replay."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pandas as pd
@@ -13,8 +14,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import constants as C
 from ..operators import events as E
 from ..operators.ordering import keep_where
-from ..session import utc
-from ..sources.tables import read_table
 from ..sources.topics import only_event_topics
 
 DEDUP_WATERMARK = "2 days"
@@ -47,14 +46,12 @@ LIFECYCLE_OUTPUT = ("topic string, partition int, offset bigint, subscription_id
                     "event_type string, occurred_at timestamp, outcome string, status_before string, "
                     "status_after string")
 LIFECYCLE_STATE = "status string, known boolean, last_applied timestamp, keys string"
-KEY_MEMORY = pd.Timedelta(days=2)
 
 
 def _lifecycle_step(key, batches, state):
     """Fold one subscription's new events onto its held status; events older than the last applied are late.
 
-    Keys of applied events are remembered for two days behind the last applied one: older events are late
-    anyway, so the state stays bounded.
+    The keys of all applied events are remembered, since a newer event may repeat an old key.
     """
     sub = key[0]
     frames = list(batches)
@@ -62,7 +59,7 @@ def _lifecycle_step(key, batches, state):
         ["occurred_at", "event_id", "topic", "partition", "offset"], kind="mergesort")
     if state.exists:
         status, known, last, keys_text = state.get
-        keys = {} if not keys_text else dict(pd.read_json(keys_text, typ="series").items())
+        keys = {} if not keys_text else dict.fromkeys(json.loads(keys_text))
     else:
         status = events["start_status"].iloc[0]
         status = None if pd.isna(status) else status
@@ -82,14 +79,11 @@ def _lifecycle_step(key, batches, state):
             else:
                 outcome, status, last = "applied", after, ts
                 if e.idempotency_key is not None:
-                    keys[e.idempotency_key] = ts.isoformat()
+                    keys[e.idempotency_key] = None
         out.append((e.topic, e.partition, e.offset, sub, e.event_id, e.event_type, e.occurred_at, outcome, before,
                     status))
-    if last is not None:
-        horizon = pd.Timestamp(last) - KEY_MEMORY
-        keys = {k: v for k, v in keys.items() if pd.Timestamp(v) >= horizon}
     state.update((status, True, None if last is None else pd.Timestamp(last).to_pydatetime(),
-                  pd.Series(keys, dtype="object").to_json()))
+                  json.dumps(list(keys))))
     yield pd.DataFrame(out, columns=["topic", "partition", "offset", "subscription_id", "event_id", "event_type",
                                      "occurred_at", "outcome", "status_before", "status_after"])
 
@@ -117,8 +111,3 @@ def run_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> None:
 
 def read_sink(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
-
-
-def stream_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    spark = utc(spark)
-    return read_table(spark, base, "subscriptions"), read_table(spark, base, "transactions")

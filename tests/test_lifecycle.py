@@ -64,6 +64,19 @@ def test_documented_sequence(spark):
     assert snap[0]["status"] == "active" and snap[0]["cancelled_at"] is None
 
 
+def test_long_history_with_repeated_keys_and_copies(spark):
+    """Thousands of events of one subscription, more than an array copied at each step could take."""
+    kinds = ["new_subscription", "renewal", "cancellation", "extension"]
+    values = [event(kinds[i % 4], n=i, occurred_at=at(0, second=i), idempotency_key=f"k-{i - i % 100 if i % 100 < 2 else i}")
+              for i in range(6000)]
+    rows, snap = replay(spark, values)
+    outcomes = [r["outcome"] for r in rows]
+    # Every hundredth event is a second new subscription, refused but for the first; so its key stays free.
+    assert len(rows) == 6000 and outcomes[1] == "duplicate" and outcomes.count("duplicate") == 1
+    assert outcomes[100:104] == ["rejected", "applied", "applied", "applied"]
+    assert snap[0]["status"] == "active" and rows[-1]["amount_after"] == rows[0]["amount_after"]
+
+
 def test_renewal_alone_makes_no_row(spark):
     rows, snap = replay(spark, [event("renewal")])
     assert rows[0]["outcome"] == "rejected" and snap == []

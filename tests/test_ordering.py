@@ -22,6 +22,22 @@ def test_global_rank_numbers_each_group_in_order(spark):
     assert got == want
 
 
+def test_global_rank_loses_no_row_over_many_partitions(spark):
+    """A million rows with a payload column over 16 shuffle partitions: each once, ranks 1 to n per group."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.range(1_000_000).select("id", (F.col("id") % 7 % 3).alias("g"), F.xxhash64("id").alias("t"),
+                                           F.concat(F.lit("payload "), F.col("id")).alias("extra"))
+        ranked = global_rank(df, ["g"], ["t", "id"], "rank")
+        got = ranked.groupBy("g").agg(F.count("*").alias("n"), F.countDistinct("rank").alias("ranks"),
+                                      F.countDistinct("extra").alias("rows"), F.max("rank").alias("last")).collect()
+        assert sum(r["n"] for r in got) == 1_000_000
+        assert all(r["n"] == r["ranks"] == r["rows"] == r["last"] for r in got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_exact_percentiles_match_linear_interpolation(spark):
     rnd = random.Random(5)
     rows = [(rnd.choice(["x", "y", None]), rnd.lognormvariate(5, 1)) for _ in range(500)] + [("single", 7.0)]

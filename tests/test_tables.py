@@ -90,3 +90,31 @@ def test_table_load_round_trip_and_defaults(spark, folder):
     loaded = T.conform(partial, "customers", T0).collect()[0]
     assert loaded["country"] == "IN" and loaded["name"] is None
     assert loaded["created_at"].replace(tzinfo=UTC) == T0
+
+
+def test_a_failed_rewrite_leaves_the_committed_version(spark, tmp_path):
+    from subcycle.sources.tables import committed_versions, read_version, write_version
+    root, old = str(tmp_path), spark.range(3)
+    write_version(old, root, "t", "1")
+    before = read_version(spark, root, "t", "id long")
+    with pytest.raises(Exception):
+        write_version(spark.range(9).selectExpr("if(id < 5, id, raise_error('made up')) id"), root, "t", "1")
+    assert committed_versions(spark, root, "t") == ["1"] and read_version(spark, root, "t", "id long").count() == 3
+    write_version(spark.range(5), root, "t", "1")
+    assert read_version(spark, root, "t", "id long").count() == 5 and before.count() == 3
+
+
+def test_lifecycle_rules_report(spark, sf_small):
+    from subcycle.plans.lifecycle import resolve_transition
+    rows = {(r["current_status"], r["event_type"]): r for r in resolve_transition(spark, sf_small).collect()}
+    allowed = {"new_subscription": [None], "renewal": ["active", "pending_renewal", "expired"],
+               "cancellation": ["active", "pending_renewal", "suspended"], "expiry": ["active", "pending_renewal"],
+               "extension": ["active", "pending_renewal", "expired", "cancelled", "suspended"],
+               "refund": ["active", "cancelled", "expired"]}
+    leads = {"new_subscription": "active", "renewal": "active", "cancellation": "cancelled", "expiry": "expired",
+             "extension": "active", "refund": None}
+    assert len(rows) == 36
+    for (status, kind), r in rows.items():
+        assert r["is_valid"] == (status in allowed[kind])
+        assert r["new_status"] == (leads[kind] if r["is_valid"] else None)
+    assert sum(r["recorded"] for r in rows.values()) > 0

@@ -130,3 +130,11 @@ def test_encode_decode_round_trip(spark):
     renewal = next(v for v in values if v["event_type"] == "renewal")
     assert renewal["amount_usd"] == "10.00" and renewal["occurred_at"].endswith("+00:00")
     assert "source" not in renewal
+
+
+def test_money_is_never_rounded_to_fit(spark):
+    """Made-up amounts: a digit far behind the point is still a digit."""
+    amounts = ["9.99", "9.990000000000000000000", "9.990000000000000000001"]
+    m = messages(spark, [event("renewal", n=i, amount_usd=a) for i, a in enumerate(amounts)])
+    got = E.decode_validated(m).select("offset", "valid").collect()
+    assert {r["offset"]: r["valid"] for r in got} == {0: True, 1: True, 2: False}
