@@ -2,11 +2,12 @@
 
 A window is a run of `length` consecutive words. Every window of every document is compared with those of all
 others through its hash. Instead of a row per window, tasks pack the hashes of many documents by shard, so that a
-shard is one bounded set of arrays; it answers with one bit per window to the documents concerned.
+shard is one bounded set of arrays. It answers with one bit per window, packed again by groups of documents.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 from ..session import stored
 from .words import split_words, window_hashes, word_hashes
 
-WINDOWS_PER_SHARD = 3_000_000
-WORDS_AT_ONCE = 2_000_000
+WINDOWS_PER_SHARD = 2_000_000
+WORDS_AT_ONCE = 1_000_000
+DOCUMENTS_PER_GROUP = 20_000
 SAMPLED_DOCUMENTS = 20_000
 COMMON_SHARE = 0.001
 PACKED = "shard int, common boolean, ids binary, keys binary, counts binary, hashes binary"
-ANSWERS = "common boolean, id long, key long, shard int, bits binary, hash long"
+# For a group of documents: ids, text keys, and the bytes of bits for each. In group -1 stand the common windows:
+# the smallest ids that have them, and their hashes as keys.
+ANSWERS = "bucket int, shard int, ids binary, keys binary, sizes binary, bits binary"
+BY_DOCUMENT = "id long, key long, answers binary"
 
 
 def _windows(texts: list, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +107,15 @@ def _pack(length: int, shards: int, common: np.ndarray):
     return run
 
 
-def _compare(shard: pd.DataFrame) -> pd.DataFrame:
+def _compare(shard: pd.DataFrame, groups: int) -> pd.DataFrame:
     """One shard's windows: for each document a bit per window, set if a smaller id has the same window."""
-    columns = [c.split()[0] for c in ANSWERS.split(", ")]
+    number = int(shard["shard"].iloc[0])
     joined = lambda rows, name, kind: np.frombuffer(b"".join(rows[name]), kind)
     often, rest = shard[shard["common"]], shard[~shard["common"]]
     hashes, ids = joined(often, "hashes", np.uint64), joined(often, "ids", np.int64)
     order = np.lexsort((ids, hashes))
     seen, first = np.unique(hashes[order], return_index=True)
-    out = [(True, int(i), 0, -1, b"", int(h)) for i, h in zip(ids[order][first], seen.view(np.int64))]
+    out = [(-1, number, ids[order][first].tobytes(), seen.tobytes(), b"", b"")] if len(seen) else []
 
     ids, keys = joined(rest, "ids", np.int64), joined(rest, "keys", np.int64)
     counts, hashes = joined(rest, "counts", np.int32), joined(rest, "hashes", np.uint64)
@@ -122,25 +127,42 @@ def _compare(shard: pd.DataFrame) -> pd.DataFrame:
         taken = np.zeros(len(hashes), bool)
         taken[order] = np.repeat(smallest, np.diff(np.r_[starts, len(hashes)])) < owner[order]
         ends = np.cumsum(counts)
-        for d in np.flatnonzero(np.logical_or.reduceat(taken, ends - counts)):
-            bits = np.packbits(taken[ends[d] - counts[d]:ends[d]]).tobytes()
-            out.append((False, int(ids[d]), int(keys[d]), int(shard["shard"].iloc[0]), bits, 0))
-    return pd.DataFrame(out, columns=columns)
-
-
-def _remove(text: str | None, doc_id: int, answers: list, length: int, shards: int, common: np.ndarray,
+        hit = np.flatnonzero(np.logical_or.reduceat(taken, ends - counts))
+        group_of = keys[hit] % groups
+        for g in np.unique(group_of):
+            own = hit[group_of == g]
+            bits = b"".join(np.packbits(taken[ends[d] - counts[d]:ends[d]]).tobytes() for d in own)
+            out.append((int(g), number, ids[own].tobytes(), keys[own].tobytes(), ((counts[own] + 7) // 8).tobytes(), bits))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in ANSWERS.split(", ")])
+
+
+def _by_document(group: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a group, with the answers of all shards in a row: shard, bytes, bits."""
+    found: dict[tuple[int, int], list[bytes]] = {}
+    for shard, ids, keys, sizes, bits in zip(*(group[c] for c in ("shard", "ids", "keys", "sizes", "bits"))):
+        sizes, at = np.frombuffer(sizes, np.int32).tolist(), 0
+        for doc, size in zip(zip(np.frombuffer(ids, np.int64).tolist(), np.frombuffer(keys, np.int64).tolist()), sizes):
+            found.setdefault(doc, []).append(struct.pack("<ii", shard, size) + bits[at:at + size])
+            at += size
+    return pd.DataFrame([(*doc, b"".join(a)) for doc, a in found.items()], columns=["id", "key", "answers"])
+
+
+def _remove(text: str | None, doc_id: int, answers: bytes, length: int, shards: int, common: np.ndarray,
             owners: np.ndarray) -> tuple[str, int, int]:
     words = split_words(text)
-    if not len(answers) and not len(common) or len(words) < length:
+    if not answers and not len(common) or len(words) < length:
         return b" ".join(words).decode(), len(words), 0
     hashes, _ = _windows([text], length)
     often = _is_in(hashes, common)
     taken = np.zeros(len(hashes), bool)
     taken[often] = owners[np.searchsorted(common, hashes[often])] < doc_id
     shard_of = np.where(often, -1, _shard_of(hashes, shards))
-    for a in answers:
-        own = np.flatnonzero(shard_of == a["shard"])
-        taken[own] = np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=len(own))
+    at = 0
+    while at < len(answers):
+        shard, size = struct.unpack_from("<ii", answers, at)
+        own = np.flatnonzero(shard_of == shard)
+        taken[own] = np.unpackbits(np.frombuffer(answers, np.uint8, size, at + 8), count=len(own))
+        at += 8 + size
     edges = np.zeros(len(words) + 1, np.int64)
     edges[:len(taken)] += taken
     edges[length:length + len(taken)] -= taken
@@ -159,24 +181,24 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text: str, length: int =
     docs = docs.withColumn("_key", F.xxhash64(text))
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(id_col).cast("long").alias("id"), F.col("_key").alias("key"), F.col(text).alias("text"))
-    letters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = int(letters // 6 // WINDOWS_PER_SHARD) + 1
+    size = rows.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("letters")).first()
+    shards = size["letters"] // 6 // WINDOWS_PER_SHARD + 1
+    groups = size["documents"] // DOCUMENTS_PER_GROUP + 1
     common = _common_windows(rows, length)
     answers = stored(rows.mapInPandas(_pack(length, shards, common), PACKED)
-                     .groupBy("shard").applyInPandas(lambda shard: _compare(shard), ANSWERS), "repeated-windows")
-    found = answers.where("common").select("hash", "id").toPandas() if len(common) else None
+                     .groupBy("shard").applyInPandas(lambda shard: _compare(shard, groups), ANSWERS), "repeated-windows")
     owners = np.full(len(common), np.iinfo(np.int64).max)
-    if found is not None and len(found):
-        owners[np.searchsorted(common, found["hash"].to_numpy(np.int64).view(np.uint64))] = found["id"]
+    for r in answers.where("bucket = -1").select("ids", "keys").collect() if len(common) else []:
+        owners[np.searchsorted(common, np.frombuffer(r["keys"], np.uint64))] = np.frombuffer(r["ids"], np.int64)
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def removed(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, ids, replies in batches:
-            yield pd.DataFrame([_remove(t, i, r if r is not None else [], length, shards, common, owners)
+            yield pd.DataFrame([_remove(t, i, r or b"", length, shards, common, owners)
                                 for t, i, r in zip(texts, ids, replies)], columns=["kept_text", "n_words", "n_removed"])
 
-    per_doc = answers.where("not common").groupBy(F.col("id").alias("_id"), F.col("key").alias("_text_key")) \
-        .agg(F.collect_set(F.struct("shard", "bits")).alias("_answers"))
+    per_doc = answers.where("bucket >= 0").groupBy("bucket").applyInPandas(lambda group: _by_document(group), BY_DOCUMENT) \
+        .toDF("_id", "_text_key", "_answers")
     matched = docs.join(per_doc, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
     # A row without an id counts as smaller than all others, so nothing is taken from it.
     smallest = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
