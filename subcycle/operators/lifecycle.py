@@ -23,12 +23,27 @@ from ..functions import jsonv as J
 from ..functions import model as M
 from . import events as E
 
+NONE = "~"
 ORDER = ("occurred_at", "event_id", "topic", "partition", "offset")
 CARRIED = tuple(n for n, _ in M.wide_columns() if n not in ("event_id", "occurred_at"))
 SNAPSHOT_COLUMNS = ("id", "customer_id", "plan", "status", "started_at", "expires_at", "cancelled_at",
                     "amount_usd", "auto_renew", "created_at", "updated_at")
 
 
+def transition_map() -> Column:
+    """'<status before>|<event type>' -> status after, for the 17 allowed transitions."""
+    return F.create_map(*[F.lit(x) for (before, etype), after in C.TRANSITIONS.items()
+                          for x in (f"{before or NONE}|{etype}", after)])
+
+
+def resolve_transition(status: Column, event_type: Column) -> tuple[Column, Column, Column]:
+    """(is_valid, new_status, reason) of one step; a status outside the five allows nothing."""
+    after = F.try_element_at(transition_map(), F.concat(F.coalesce(status, F.lit(NONE)), F.lit("|"), event_type))
+    reason = F.when(after.isNull(), F.concat(F.lit("transition not allowed: "),
+                                              F.coalesce(status, F.lit("none")), F.lit(" -> "), event_type))
+    return after.isNotNull(), after, reason
+
+
 def valid_events(decoded: DataFrame) -> DataFrame:
     """Wide rows with their `valid` flag; the replay collects only valid ones and drops copies.
 
