@@ -65,6 +65,15 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(n for s in fs.listStatus(p) if not (n := s.getPath().getName()).endswith(".tmp"))
 
 
+def version_path(spark: SparkSession, root: str, name: str, version: str) -> str:
+    """The folder that a committed version's marker names."""
+    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_COMMITTED/{version}")
+    file = fs.open(marker)
+    attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    file.close()
+    return f"{root.rstrip('/')}/{name}/v={version}/{attempt}"
+
+
 def read_version(spark: SparkSession, root: str, name: str, schema: str, version: str | None = None
                  ) -> DataFrame:
     """A committed version of a table (the newest when none is named)."""
@@ -74,8 +83,4 @@ def read_version(spark: SparkSession, root: str, name: str, schema: str, version
     chosen = version or versions[-1]
     if chosen not in versions:
         raise FileNotFoundError(f"version {chosen} of {name} is not committed")
-    fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_COMMITTED/{chosen}")
-    file = fs.open(marker)
-    attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
-    file.close()
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/v={chosen}/{attempt}")
+    return spark.read.schema(schema).parquet(version_path(spark, root, name, chosen))

@@ -19,7 +19,7 @@ from ..operators import events as E
 from ..operators import lifecycle as L
 from ..plans.lifecycle import Ingest, invalid_positions
 from ..session import utc
-from ..sources.tables import committed_versions, read_table, read_version, write_version
+from ..sources.tables import committed_versions, read_table, read_version, version_path, write_version
 from ..sources.topics import only_event_topics, stream_source
 
 GROUPS = "replay_state"
@@ -45,7 +45,7 @@ class StreamIngest:
         return older[-1] if older else None
 
     def _read(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
+        return self.spark.read.parquet(version_path(self.spark, self.root, name, version))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
