@@ -62,7 +62,7 @@ def flag_ledger(events: DataFrame, transactions: DataFrame | None) -> DataFrame:
     return joined.withColumn("in_ledger", F.coalesce(F.col("_hit"), F.lit(False))).drop("_lk", "_hit")
 
 
-def _event_struct(carry: tuple[str, ...] = ()) -> Column:
+def event_struct(carry: tuple[str, ...] = ()) -> Column:
     fields = [F.col(c) for c in ORDER] + [F.col(c) for c in CARRIED if c not in ORDER and c != "subscription_id"]
     fields += [F.col("key"), F.col("timestamp"), F.col("in_ledger")] + [F.col(c) for c in carry]
     return F.struct(*fields)
@@ -106,16 +106,43 @@ def _let(name: str, value: str, body: str) -> str:
     return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
-def _outcomes() -> Column:
+CODES = {None: "-"} | {s: str(i) for i, s in enumerate(C.STATUSES)}
+NAMES = _sql_map({c: s for s, c in CODES.items() if s})
+REPEATED_KEYS = (("again", "array_distinct(filter(keys, (k, i) -> k = get(keys, i - 1)))"),
+                 ("keys", "sort_array(filter(transform(evs, e -> e.idempotency_key), k -> k is not null))"))
+
+
+def _code(status: str) -> str:
+    """SQL for the code of the status in a column."""
+    return f"if({status} is null, '-', coalesce(try_element_at({_sql_map({s: c for s, c in CODES.items() if s})}, {status}), '?'))"
+
+
+def _fold_from(code: str) -> str:
+    steps = _sql_map({CODES[before] + etype: CODES[after] for (before, etype), after in C.TRANSITIONS.items()})
+    return FOLD.replace("STEPS", steps).replace("START", code)
+
+
+def ends_by_start(events: str) -> Column:
+    """For each status code that a run of ordered events may start from, the code that it ends with."""
+    starts = ", ".join(f"'{c}'" for c in (*CODES.values(), "?"))
+    body = f"transform(array({starts}), st -> substr(element_at({_fold_from('st')}, -2), 2, 1))"
+    for name, value in (*REPEATED_KEYS, ("evs", events)):
+        body = _let(name, value, body)
+    return F.expr(body)
+
+
+def chain_statuses(chain: str, begin: str) -> Column:
+    """The status after each run of `chain` (structs with `_ends`, see `ends_by_start`), starting from `begin`."""
+    after = f"element_at(run._ends, locate(acc.c, '{''.join(CODES.values())}?'))"
+    codes = (f"aggregate({chain}, named_struct('c', {_code(begin)}, 'outs', ''), (acc, run) -> "
+             f"named_struct('c', {after}, 'outs', concat(acc.outs, {after}, ',')), acc -> split(acc.outs, ','))")
+    return F.expr(f"transform(filter({codes}, c -> c <> ''), c -> coalesce(try_element_at({NAMES}, c), {begin}))")
+
+
+def outcomes() -> Column:
     """The events `_evs` in order, without copies, each with its outcome, starting from the stored row."""
-    code = {None: "-"} | {s: str(i) for i, s in enumerate(C.STATUSES)}
-    named = {s: c for s, c in code.items() if s}
-    steps = _sql_map({code[before] + etype: code[after] for (before, etype), after in C.TRANSITIONS.items()})
-    start = f"if(s_status is null, '-', coalesce(try_element_at({_sql_map(named)}, s_status), '?'))"
-    body = OUTCOMES.replace("NAMES", _sql_map({c: s for s, c in named.items()}))
-    for name, value in (("tokens", FOLD.replace("STEPS", steps).replace("START", start)),
-                        ("again", "array_distinct(filter(keys, (k, i) -> k = get(keys, i - 1)))"),
-                        ("keys", "sort_array(filter(transform(evs, e -> e.idempotency_key), k -> k is not null))"),
+    body = OUTCOMES.replace("NAMES", NAMES)
+    for name, value in (("tokens", _fold_from(_code("s_status"))), *REPEATED_KEYS,
                         ("evs", "filter(sorted, (e, i) -> i = 0 or not (e <=> get(sorted, i - 1)))"),
                         ("sorted", "sort_array(_evs)")):
         body = _let(name, value, body)
@@ -131,13 +158,13 @@ def replay_groups(events: DataFrame, subscriptions: DataFrame, keep_unmatched: b
     """
     valid = F.col("valid") if "valid" in events.columns else F.lit(True)
     grouped = (events.groupBy(F.when(valid, F.col("subscription_id")).alias("subscription_id"))
-               .agg(F.collect_list(F.when(valid, _event_struct(carry))).alias("_evs")))
+               .agg(F.collect_list(F.when(valid, event_struct(carry))).alias("_evs")))
     stored = subscriptions.select(*[F.col(c).alias("s_" + c) for c in SNAPSHOT_COLUMNS])
     how = "full_outer" if keep_unmatched else "left"
     j = grouped.join(stored, grouped["subscription_id"] == stored["s_id"], how)
     j = j.withColumn("subscription_id", F.coalesce(F.col("subscription_id"), F.col("s_id")))
     j = j.withColumn("_evs", F.coalesce("_evs", F.array().cast(grouped.schema["_evs"].dataType)))
-    j = j.withColumn("z", _outcomes()).drop("_evs")
+    j = j.withColumn("z", outcomes()).drop("_evs")
     return _with_snapshot(j)
 
 

@@ -34,6 +34,7 @@ CHARGES = ("charge_id string, subscription_id string, customer_id string, kind s
 
 TABLES = {
     "messages": MESSAGE,
+    "archived_messages": MESSAGE,
     "customers": CUSTOMERS,
     "subscriptions": SUBSCRIPTIONS,
     "transactions": TRANSACTIONS,
