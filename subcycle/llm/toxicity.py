@@ -3,95 +3,115 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import WORD
 
 # Words of abuse, in English.
-INSULTS = ("bastard", "clown", "crap", "creep", "degenerate", "dimwit", "disgusting", "dumb", "dumbass", "fool",
+INSULTS = {"bastard", "clown", "crap", "creep", "degenerate", "dimwit", "disgusting", "dumb", "dumbass", "fool",
            "freak", "garbage", "idiot", "imbecile", "jerk", "loser", "lunatic", "moron", "pathetic", "pig", "retard",
-           "scum", "scumbag", "stupid", "trash", "ugly", "useless", "vermin", "worthless")
+           "scum", "scumbag", "stupid", "trash", "ugly", "useless", "vermin", "worthless"}
 # Words that address the reader.
-SECOND_PERSON = ("you", "your", "yours", "yourself", "youre", "u", "ur", "dich", "dein", "toi", "vous", "usted", "ustedes")
-# Characters that stand for letters in disguised words, and those letters.
-DISGUISES, DISGUISED = "013457@$!", "oieastasi"
-LETTERS = re.compile(r"[^\W\d_]+")
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SECOND_PERSON = {"you", "your", "yours", "yourself", "youre", "u", "ur", "dich", "dein", "toi", "vous", "usted", "ustedes"}
+# Characters that stand for letters in disguised words.
+DISGUISES = str.maketrans("013457@$!", "oieastasi")
 PUNCTUATION = "!?.,;:*#%&$@^~|\"'()[]{}<>/\\+=_-"
+LETTERS = re.compile(r"[^\W\d_]+")
+# Letters and digits, also where characters that stand for letters join them.
+TOKEN = re.compile(r"[^\W_]+(?:[@$!*]+[^\W_]+)*")
+OBFUSCATED = re.compile(r"[^\W\d_][0-9@$!*]+[^\W\d_]")
 STEM_LETTERS = (3, 4, 5, 6, 7)
-FEATURES = ("learned_share", "learned", "insult_share", "insults", "disguised_share", "addressed_share", "capital_share", "punctuation_share",
-            "obfuscated_share", "length")
+NEAR = 5
+# What a token can be, as bits.
+LEARNED, INSULT, DISGUISED, ADDRESS, BROKEN = 1, 2, 4, 8, 16
+IS_CAPITAL, IS_PUNCTUATION = (np.isin(np.arange(256), list(c.encode())) for c in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", PUNCTUATION))
 
 
-def _any_of(words: tuple[str, ...]) -> str:
-    return rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
+class _Kinds(dict):
+    """What each token is, worked out once."""
 
+    def __init__(self, stems: set[str]):
+        super().__init__()
+        self.stems = stems
 
-def text_features(text: Column) -> list[Column]:
-    """The features of a whole text but the learned ones, named as in `FEATURES`; 0 for null and empty texts."""
-    text = F.coalesce(text, F.lit(""))
-    lower = F.lower(text)
-    count = lambda of, pattern: F.regexp_count(of, F.lit(pattern)).cast("double")
-    among = lambda characters: (F.length(text) - F.length(F.translate(text, characters, ""))).cast("double")
-    words, length = F.greatest(count(text, WORD), F.lit(1.0)), F.greatest(F.length(text), F.lit(1))
-    insults = count(lower, _any_of(INSULTS))
-    plain = count(F.translate(lower, DISGUISES, DISGUISED), _any_of(INSULTS))
-    near = rf"{_any_of(SECOND_PERSON)}(?:[^\p{{L}}]+\p{{L}}+){{0,4}}?[^\p{{L}}]+{_any_of(INSULTS)}"
-    values = (insults / words, insults, F.greatest(plain - insults, F.lit(0.0)) / words, count(lower, near) / words,
-              among(CAPITALS) / length, among(PUNCTUATION) / length,
-              count(text, r"\p{L}[0-9@$!*]+\p{L}") / words, F.log1p(words))
-    return [v.alias(name) for v, name in zip(values, FEATURES[2:])]
+    def _marked(self, word: str) -> bool:
+        return any(word[:n] in self.stems for n in STEM_LETTERS)
 
+    def __missing__(self, token: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        word = token.lower()
+        plain = word.translate(DISGUISES)
+        kind = LEARNED * self._marked(word) | INSULT * (word in INSULTS) | ADDRESS * (word in SECOND_PERSON)
+        if not kind and plain != word and (plain in INSULTS or self._marked(plain)):
+            kind = DISGUISED
+        self[token] = kind = kind | BROKEN * bool(OBFUSCATED.search(token))
+        return kind
 
-def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str, max_rows: int = 20_000,
-                support: int = 5, lift: float = 15.0) -> set[str]:
-    """Beginnings of words that mark toxic documents in any language: `lift` times as frequent there as elsewhere.
 
-    Counted in at most about `max_rows` labelled documents, picked by a hash of their ids; those few labels are
-    broadcast. A stem must occur in `support` toxic documents at least.
+def features_of(text: str | None, kinds: _Kinds) -> list[float]:
+    """Of a whole text: how many words mark toxic texts, and per word those, insults, disguised ones, words that
+    address the reader near any of them, and obfuscated ones; insults; capitals and punctuation per byte; length.
     """
-    share = min(1.0, max_rows / max(1, labels.count()))
-    picked = labels.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    totals = picked.agg(F.sum(label).alias("toxic"), F.sum(1 - F.col(label)).alias("clean")).first()
-    if not totals["toxic"] or not totals["clean"]:
-        return set()
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(\p{L}+)"), F.lit(1)))
-    stems = F.flatten(F.transform(words, lambda w: F.array(*[F.substring(w, 1, n) for n in STEM_LETTERS])))
-    found = (docs.select(id_col, text).join(F.broadcast(picked), id_col)
-             .select(F.explode(F.array_distinct(stems)).alias("stem"), F.col(label).alias("_label")).groupBy("stem")
-             .agg(F.sum("_label").alias("toxic"), F.sum(1 - F.col("_label")).alias("clean")))
-    marked = found.where((F.col("toxic") >= support) & (F.length("stem") >= STEM_LETTERS[0]) & (
-        F.col("toxic") / totals["toxic"] >= lift * (F.col("clean") + 1) / (totals["clean"] + 1)))
-    return {r["stem"] for r in marked.select("stem").collect()}
+    found = TOKEN.findall(text or "")
+    kind = np.fromiter(map(kinds.__getitem__, found), np.uint8, len(found))
+    count = lambda bit: float(np.count_nonzero(kind & bit))
+    abuse, address = np.flatnonzero(kind & (LEARNED | INSULT | DISGUISED)), np.flatnonzero(kind & ADDRESS)
+    near = np.searchsorted(abuse, address + NEAR, "right") > np.searchsorted(abuse, address - NEAR)
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    words, size = max(len(found), 1), max(len(data), 1)
+    return [count(LEARNED), count(LEARNED) / words, count(INSULT), count(INSULT) / words, count(DISGUISED) / words,
+            float(near.sum()) / words, count(BROKEN) / words, float(np.count_nonzero(IS_CAPITAL[data])) / size,
+            float(np.count_nonzero(IS_PUNCTUATION[data])) / size, float(np.log1p(words))]
+
+
+def text_features(text: Column, stems: set[str]) -> Column:
+    """`features_of` each text, as an array."""
+
+    @F.pandas_udf("array<double>")
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        kinds = _Kinds(stems)
+        for texts in batches:
+            yield pd.Series([features_of(t, kinds) for t in texts], dtype=object)
 
+    return features(text)
 
-def learned_words(text: Column, stems: set[str]) -> Column:
-    """How many words of a text begin with one of the stems."""
 
-    class Marked(dict):
-        def __missing__(self, word: str) -> bool:
-            if len(self) > 500_000:
-                self.clear()
-            self[word] = found = any(word[:n] in stems for n in STEM_LETTERS)
-            return found
+def learn_stems(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str, support: int = 5,
+                lift: float = 15.0) -> set[str]:
+    """Beginnings of words that mark toxic documents in any language: `lift` times as frequent there as elsewhere.
 
-    @F.pandas_udf("double")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        marked = Marked()
-        for texts in batches:
-            yield pd.Series([float(sum(map(marked.__getitem__, LETTERS.findall(t.lower())))) if t else 0.0 for t in texts],
-                            dtype="float64")
+    `labels` is a bounded sample, which is broadcast. A stem must occur in `support` toxic documents at least.
+    """
+    totals = labels.agg(F.sum(label).alias("toxic"), F.sum(1 - F.col(label)).alias("clean")).first()
+    if not totals["toxic"] or not totals["clean"]:
+        return set()
 
-    return count(text)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = {0: Counter(), 1: Counter()}
+        for b in batches:
+            for content, toxic in zip(b["text"], b["label"]):
+                words = set(LETTERS.findall(content.lower()))
+                seen[int(toxic)].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
+        stems = list(seen[0].keys() | seen[1].keys())
+        yield pd.DataFrame({"stem": pd.Series(stems, dtype=object), "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
+
+    found = (docs.where(F.col(text).isNotNull()).join(F.broadcast(labels.withColumnRenamed(label, "_toxic")), id_col)
+             .select(F.col(text).alias("text"), F.col("_toxic").alias("label"))
+             .mapInPandas(count, "stem string, toxic long, clean long")
+             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    marked = found.where((F.col("toxic") >= support) & (
+        F.col("toxic") / totals["toxic"] >= lift * (F.col("clean") + 1) / (totals["clean"] + 1)))
+    return {r["stem"] for r in marked.select("stem").collect()}
 
 
 class ToxicityModel:
@@ -112,12 +132,9 @@ class ToxicityModel:
             *kept, F.least(F.greatest("_calibrated", F.lit(0.0)), F.lit(1.0)).alias(name))
 
 
-def _assembled(features: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(features)
-
-
 def _boosted(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
-    return trees.transform(_assembled(features)).withColumn("_raw", vector_to_array("_probability")[1])
+    vectors = features.withColumn("_features", array_to_vector("features"))
+    return trees.transform(vectors).withColumn("_raw", vector_to_array("_probability")[1])
 
 
 def _part(id_col: str) -> Column:
@@ -126,7 +143,7 @@ def _part(id_col: str) -> Column:
 
 
 def fit_toxicity(rows: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityModel:
-    """Learn from rows with the columns `FEATURES`, `_label` (0 or 1) and `_part`: the calibration from part 0,
+    """Learn from rows with the columns `features`, `_label` (0 or 1) and `_part`: the calibration from part 0,
     the trees from the others. With one label only, every text gets the share of label 1 (0.5 without rows)."""
     training, rest = rows.where("_part > 0"), rows.where("_part = 0")
     share = rows.agg(F.avg("_label")).first()[0]
@@ -134,7 +151,7 @@ def fit_toxicity(rows: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityMo
         return ToxicityModel(None, None, 0.5 if share is None else float(share))
     learner = GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_class", maxIter=trees,
                             maxDepth=depth, seed=5).setProbabilityCol("_probability").setRawPredictionCol("_margin")
-    model = learner.fit(_assembled(training))
+    model = learner.fit(training.withColumn("_features", array_to_vector("features")))
     if rest.select("_label").distinct().count() < 2:
         return ToxicityModel(model, None, float(share))
     calibration = IsotonicRegression(featuresCol="_raw", labelCol="_label", predictionCol="_calibrated") \
@@ -142,17 +159,21 @@ def fit_toxicity(rows: DataFrame, trees: int = 20, depth: int = 3) -> ToxicityMo
     return ToxicityModel(model, calibration, float(share))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str,
+                   max_rows: int = 16_000) -> DataFrame:
     """`id_col, score` for every row of `docs`, after learning from `labels` (`id_col`, `label` 0 or 1).
 
-    Half of the labelled documents give the learned part of the lexicon, the other half the trees and their
-    calibration, so that the trees see how well the lexicon does on documents that it wasn't made from. Rows
-    with a null id or label teach nothing. Null texts are scored as empty ones, repeated rows alike.
+    About `max_rows` labels at most are learned from, picked by a hash of their ids; every document is scored. Half
+    of them give the learned part of the lexicon, the other half the trees and their calibration, so that the
+    trees see how well the lexicon does on documents that it wasn't made from. Rows with a null id or label teach
+    nothing. Null texts are scored as empty ones, repeated rows alike.
     """
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull()) \
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull())
+    share = min(1.0, max_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(1 << 20)) < int(share * (1 << 20))) \
         .select(id_col, F.col(label).cast("double").alias("_label"), _part(id_col).alias("_part"))
     stems = learn_stems(docs, known.where("_part >= 4").select(id_col, "_label"), id_col, text, "_label")
-    features = docs.select(id_col, *text_features(F.col(text)), learned_words(F.col(text), stems).alias("learned"))
-    features = stored(features.withColumn("learned_share", F.col("learned") / F.exp("length")), "text-features")
-    rows = stored(features.join(known.where("_part < 4"), id_col), "toxicity-training")
+    features = stored(docs.select(id_col, text_features(F.col(text), stems).alias("features")), "text-features")
+    # The sample is bounded and read many times, so one task holds it.
+    rows = stored(features.join(F.broadcast(known.where("_part < 4")), id_col).repartition(1), "toxicity-training")
     return fit_toxicity(rows).with_score(features).select(id_col, "score")
