@@ -20,7 +20,7 @@ from ..functions import keys as K
 from ..operators import events as E
 from ..operators import lifecycle as L
 from ..operators.ordering import global_rank
-from ..session import output_dir, shared_dir, utc
+from ..session import output_dir, shared_dir, stored, utc
 from ..sources import schemas as S
 from ..sources.tables import read_table, read_version, write_version
 from ..sources.topics import read_topics, topic_source, write_topics
@@ -266,8 +266,8 @@ def upsert_touch(spark: SparkSession, base: str, as_of: datetime = datetime(2025
     stamp = F.lit(as_of).cast("timestamp")
     changes = groups.filter(F.col("has_row") & (F.col("applied_count") > 0)).select(
         "snapshot.*", F.col("s_id").isNotNull().alias("_stored"), F.col("s_created_at").alias("_s_created"))
-    stored = read_table(spark, base, "subscriptions")
-    kept = stored.join(changes.select(F.col("id").alias("_cid")), stored["id"] == F.col("_cid"), "left_anti")
+    before = read_table(spark, base, "subscriptions")
+    kept = before.join(changes.select(F.col("id").alias("_cid")), before["id"] == F.col("_cid"), "left_anti")
     merged = changes.select(
         "id", "customer_id", "plan", "status", "started_at", "expires_at", "cancelled_at", "amount_usd",
         "auto_renew", F.when(F.col("_stored"), F.col("_s_created")).otherwise(stamp).alias("created_at"),
@@ -285,10 +285,12 @@ def dlq_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     """Retry unresolved dead letters: decode and validate them again and replay the ones that now pass.
 
     A dead letter is resolved when its event applies now or is already in the ledger; otherwise its retry
-    count goes up by one and the new reason is kept. The updated dead-letter table and the ledger and
-    history rows of the newly applied events are written as new versions.
+    count goes up by one and the new reason is kept. New versions are written of the dead-letter table, of the
+    subscriptions that the newly applied events change, and of the ledger and the history with their rows. A
+    dead letter doesn't keep its message's offset, so its ledger row names no message.
     """
     spark = utc(spark)
+    shared_dir(spark)
     dlq = read_table(spark, base, "dlq_events")
     open_rows = dlq.filter(F.col("resolved") == F.lit(False))
     as_messages = open_rows.select(F.lower(F.trim("source_topic")).alias("topic"), F.lit(None).cast("binary")
@@ -299,7 +301,8 @@ def dlq_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     checks = E.keep_after_dedup(parsed.select(*POS, F.array_join("error_fields", ",").alias("_errors"),
                                               (~F.col("valid")).alias("_bad")), "_bad")
     ev = L.flag_ledger(E.wide(parsed, "valid"), read_table(spark, base, "transactions"))
-    groups = L.replay_groups(ev, read_table(spark, base, "subscriptions"))
+    subscriptions = read_table(spark, base, "subscriptions")
+    groups = L.replay_groups(ev, subscriptions).checkpoint(eager=True)
     rows = L.replay_rows(groups)
     _, _, reason = L.resolve_transition(F.col("status_before"), F.col("event_type"))
     replayed = rows.select(F.col("offset").alias("_id"), "outcome",
@@ -316,6 +319,7 @@ def dlq_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
                       F.coalesce(done, F.lit(False)).alias("resolved"),
                       F.when(done, F.col("error_reason")).otherwise(F.coalesce("_why", F.col("error_reason")))
                       .alias("error_reason"))
+    report = stored(report, "dead-letter-report")
     root = output_dir(spark, "dlq_replay", out_dir)
     updated = report.select(F.col("id").alias("_uid"), "retry_count", "resolved", "error_reason")
     merged = dlq.join(updated, dlq["id"] == updated["_uid"], "left").select(
@@ -326,10 +330,15 @@ def dlq_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
         F.when(F.col("_uid").isNotNull(), updated["resolved"]).otherwise(dlq["resolved"]).alias("resolved"),
         "created_at").drop("_touched")
     write_version(merged, root, "dlq_events", "current")
+    changed = groups.where("has_row and applied_count > 0").select("snapshot.*", "s_updated_at") \
+        .withColumn("updated_at", F.greatest("updated_at", "s_updated_at")).drop("s_updated_at")
+    write_version(subscriptions.join(changed, "id", "left_anti").unionByName(changed), root, "subscriptions", "current")
     applied_rows = L.applied_rows(groups)
-    write_version(append_new(read_table(spark, base, "transactions"), L.ledger(applied_rows), "id"), root,
-                  "transactions", "current")
-    write_version(append_new(read_table(spark, base, "lifecycle_events"),
-                             history_table_rows(L.lifecycle_log(applied_rows)), "id"), root, "lifecycle_events",
-                  "current")
+    nowhere = {c: F.lit(None).cast(t) for c, t in (("kafka_offset", "bigint"), ("kafka_partition", "int"), ("kafka_topic", "string"))}
+    ledger = L.ledger(applied_rows).withColumns(nowhere)
+    write_version(append_new(read_table(spark, base, "transactions"), ledger, "id"), root, "transactions", "current")
+    # Numbered by dead letter: the subscription's own numbers are taken by the history that is stored.
+    history = L.lifecycle_log(applied_rows.withColumn("id", F.concat(F.lit("dead letter "), F.col("offset"))))
+    write_version(append_new(read_table(spark, base, "lifecycle_events"), history_table_rows(history), "id"), root,
+                  "lifecycle_events", "current")
     return report
