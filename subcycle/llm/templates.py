@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import window_hashes, word_hashes
+from .words import window_hashes
 
 UNITS = frozenset((
     "cent cents centimeter centimeters centimetre centimetres cm cup cups day days degree degrees dollar dollars euro "
@@ -22,107 +24,184 @@ NUMBERS = frozenset((
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion").split())
 TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?:\n]")
-NUMBER, NAME, UNIT = b"<number>", b"<name>", b"<unit>"
-SLOTS = (NUMBER, NAME, UNIT)
+# What a token can be, in the low bits of its code; the other bits are the hash of the lower-cased word.
+BREAK, NUMBER, UNIT, CAPITAL = (np.uint64(1 << i) for i in range(4))
+KINDS = np.uint64(15)
+NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in (b"<number>", b"<name>", b"<unit>"))
+FILTER_BITS = 24
 
 
-def template_of(text: str | None) -> tuple[list[bytes], list[str]]:
-    """A text's words with placeholders for numbers, names and units, and the words as they were, lower-cased.
+class _Codes(dict):
+    """The packed codes of the tokens in each run of characters without a space, for the runs seen so far.
 
-    A name is a capitalised word that doesn't begin a sentence or line; a unit is a unit's word after a number.
+    It starts anew when it is full, and long runs are not remembered.
     """
-    template, values = [], []
-    starts, last = True, b""
-    for token in TOKEN.findall(text or ""):
-        if token in ".!?:\n":
-            starts = True
-            continue
-        word = token.lower()
-        if token[0].isdigit() or word in NUMBERS:
-            last = NUMBER
-        elif last == NUMBER and word in UNITS:
-            last = UNIT
-        elif not starts and token[0].isupper() and not token.isupper():
-            last = NAME
-        else:
-            last = word.encode("utf-8", "replace")
-        template.append(last)
-        values.append(word)
-        starts = False
-    return template, values
-
-
-def template_windows(template: list[bytes], length: int) -> np.ndarray:
-    """The hashes of all windows of a template in which half of the words or more are no placeholders.
-
-    A template that is shorter than a window has none.
+
+    def __missing__(self, run: str) -> bytes:
+        codes = np.array([_code_of(t) for t in TOKEN.findall(run)], np.uint64).tobytes()
+        if len(self) >= 1 << 18:
+            self.clear()
+        if len(run) < 50:
+            self[run] = codes
+        return codes
+
+
+def _code_of(token: str) -> int:
+    if token in ".!?:\n":
+        return int(BREAK)
+    word = token.lower()
+    kind = NUMBER if token[0].isdigit() or word in NUMBERS else \
+        (UNIT if word in UNITS else 0) | (CAPITAL if token[0].isupper() and not token.isupper() else 0)
+    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) & ~15 | int(kind)
+
+
+_codes = _Codes()
+
+
+class Words(NamedTuple):
+    """A text's words: their hashes regardless of case, and which are numbers, units after a number, or names.
+
+    Every capitalised word may be a name; `starts` marks those that begin a sentence or line and so may be none.
     """
-    plain = np.concatenate([[0], np.cumsum([w not in SLOTS for w in template])])
-    hashes = window_hashes(word_hashes(template), length)
-    return hashes[(plain[length:] - plain[:-length])[:len(hashes)] * 2 >= length] if len(hashes) else hashes
+
+    plain: np.ndarray
+    number: np.ndarray
+    unit: np.ndarray
+    name: np.ndarray
+    starts: np.ndarray
 
 
-def _consistent(item: str, text: str, length: int) -> tuple[float, bool]:
+def words_of(text: str | None) -> Words:
+    runs = (text or "").replace("\n", " \n ").split(" ")
+    codes = np.frombuffer(b"".join(map(_codes.__getitem__, runs)), np.uint64)
+    breaks = codes & BREAK > 0
+    starts = np.concatenate([[True], breaks[:-1]])[:len(codes)][~breaks]
+    codes = codes[~breaks]
+    number = codes & NUMBER > 0
+    unit = (codes & UNIT > 0) & np.concatenate([[False], number[:-1]])[:len(codes)]
+    name = (codes & CAPITAL > 0) & ~unit
+    return Words(codes & ~KINDS, number, unit, name, name & starts)
+
+
+def template_windows(words: Words, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all windows of a text's template, and which of them count: those in which half of the words
+    or more are no placeholders.
+
+    There are two templates. In the first, each capitalised word is a name; in the second, those that begin a
+    sentence or line are plain words, as they are where the same sentence goes on from another.
+    """
+    out = []
+    for name in (words.name, words.name & ~words.starts) if words.starts.any() else (words.name,):
+        template = np.where(words.number, NUMBER_SLOT, np.where(words.unit, UNIT_SLOT, np.where(name, NAME_SLOT, words.plain)))
+        slots = np.concatenate([[0], np.cumsum(words.number | words.unit | name)])
+        hashes = window_hashes(template, length)
+        out.append((hashes, (slots[length:] - slots[:-length])[:len(hashes)] * 2 <= length))
+    return out
+
+
+def _held(item: str, text: str, length: int) -> tuple[float, bool]:
     """The share of an item's windows that a text holds with consistent slots, and whether all values are equal.
 
-    Windows are aligned by the distance between their places in both. Slots are consistent on an alignment if
-    each value of the item always stands for the same value of the text, and distinct values for distinct ones.
+    Windows are aligned by the distance between their places in both. On an alignment words fit if they are equal
+    or fill the same kind of slot. Slots are consistent if each value of the item always stands for the same value
+    of the text, and distinct values for distinct ones.
     """
-    (a, old), (b, new) = template_of(item), template_of(text)
-    theirs = window_hashes(word_hashes(b), length)
-    ours = window_hashes(word_hashes(a), length)
-    if not len(ours):
+    a, b = words_of(item), words_of(text)
+    count = len(a.plain) - length + 1
+    if count <= 0:
         return 0.0, False
-    order = np.argsort(ours, kind="stable")
-    found = np.flatnonzero(np.isin(theirs, ours))
-    low = np.searchsorted(ours[order], theirs[found])
-    high = np.searchsorted(ours[order], theirs[found], "right")
-    aligned: dict[int, list[int]] = {}
-    for j, lo, hi in zip(found, low, high):
-        for i in order[lo:hi]:
-            aligned.setdefault(int(j - i), []).append(int(i))
-    held, equal = set(), set()
-    for shift, places in aligned.items():
-        slots = {(a[k], old[k], new[k + shift]) for i in places for k in range(i, i + length) if a[k] in SLOTS}
-        if len(slots) == len({s[:2] for s in slots}) == len({(s[0], s[2]) for s in slots}):
-            held.update(places)
-            if all(x == y for _, x, y in slots):
-                equal.update(places)
-    return len(held) / len(ours), len(equal) == len(held)
+    shifts = []
+    for ours, _ in template_windows(a, length):
+        order = np.argsort(ours, kind="stable")
+        for theirs, _ in template_windows(b, length):
+            found = np.flatnonzero(np.isin(theirs, ours))
+            low = np.searchsorted(ours[order], theirs[found])
+            high = np.searchsorted(ours[order], theirs[found], "right")
+            shifts += [j - order[lo:hi] for j, lo, hi in zip(found, low, high)]
+    held, equal = np.zeros(count, bool), np.zeros(count, bool)
+    distances, times = np.unique(np.concatenate([np.zeros(0, np.int64), *shifts]), return_counts=True)
+    for shift in distances[np.argsort(-times, kind="stable")]:
+        first, last = max(0, -shift), min(len(a.plain), len(b.plain) - shift)
+        x, y = Words(*(c[first:last] for c in a)), Words(*(c[first + shift:last + shift] for c in b))
+        same = x.plain == y.plain
+        whole = _all_of(same | x.number & y.number | x.unit & y.unit | x.name & y.name, length)
+        read = np.convolve(whole, np.ones(length, int)) > 0
+        fits = whole & _all_of(~_clashing(x, y, read), length)
+        held[first:first + len(fits)] |= fits
+        equal[first:first + len(fits)] |= fits & _all_of(same, length)
+        if equal.all():
+            break
+    return float(held.mean()), bool((held == equal).all())
+
+
+def _all_of(flags: np.ndarray, length: int) -> np.ndarray:
+    """For each window whether all its flags are set."""
+    total = np.concatenate([[0], np.cumsum(flags)])
+    return total[length:] - total[:-length] == length
+
+
+def _clashing(x: Words, y: Words, read: np.ndarray) -> np.ndarray:
+    """Which slots clash with another one: all, if any value that is read stands for two or two stand for it."""
+    slots = read & (x.number & y.number | x.unit & y.unit | x.name & y.name)
+    pairs = set(zip(x.plain[slots].tolist(), y.plain[slots].tolist()))
+    return slots & (not len(pairs) == len({p for p, _ in pairs}) == len({q for _, q in pairs}))
+
+
+def _filter_of(known: DataFrame) -> np.ndarray:
+    """A bit for each value of a hash's first `FILTER_BITS` bits, set if a hash in `known` begins with it."""
+    rows = known.groupBy(F.shiftrightunsigned("hash", 64 - FILTER_BITS + 6).alias("at")) \
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int)))").alias("bits")).collect()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[[r["at"] for r in rows]] = [r["bits"] for r in rows]
+    return bits.view(np.uint64)
+
+
+def _passing(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - FILTER_BITS)
+    return hashes[bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) > 0]
 
 
 def find_benchmark_items(docs: DataFrame, id_col: str, text: str, items: DataFrame, item_id: str, item_text: str,
                          window: int = 8, least_share: float = 0.7) -> DataFrame:
     """`id_col, item_id, share, verbatim` for every document that holds a benchmark item.
 
-    A document is a candidate if it has at least `least_share` of an item's distinct template windows, found by
-    joining the hashes. Each candidate is then held against the item's text: that share of its windows must
-    have consistent slots. `verbatim` tells whether numbers, names and units are the item's own. Items of fewer
-    words than a window, and null texts and ids, match nothing; repeated rows are found once.
+    A document is a candidate if it has at least `least_share` of an item's template windows, found by joining
+    the hashes. Only hashes that pass a bit table of the items' hashes are joined; its size is fixed. Each
+    candidate is then held against the item's text: that share of its windows must have consistent slots.
+    `verbatim` tells whether numbers, names and units are the item's own. Items of fewer words than a window, and
+    null texts and ids, match nothing; repeated rows are found once.
     """
 
-    def hashed(frame: DataFrame, key: str, column: str) -> DataFrame:
-        @F.pandas_udf("array<long>")
-        def windows(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([np.unique(template_windows(template_of(t)[0], window)).view(np.int64) for t in texts])
-
-        rows = frame.where(F.col(key).isNotNull() & F.col(column).isNotNull())
-        return rows.select(F.col(key), F.explode(windows(F.col(column))).alias("hash"))
-
-    known = stored(hashed(items, item_id, item_text).select(F.col(item_id).alias("_item"), "hash").distinct(), "templates")
-    sizes = known.groupBy("_item").agg(F.count("*").alias("_windows"))
-    shared = hashed(docs, id_col, text).join(known, "hash").groupBy(F.col(id_col).alias("_doc"), "_item") \
-        .agg(F.count_distinct("hash").alias("_shared"))
+    @F.pandas_udf("array<array<long>>")
+    def item_windows(texts: pd.Series) -> pd.Series:
+        out = []
+        for t in texts:
+            readings = template_windows(words_of(t), window)
+            out.append([[int(h) for h, counts in place if counts] for place in zip(*(zip(h.view(np.int64), c) for h, c in readings))])
+        return pd.Series(out)
+
+    asked = items.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_item_text")).dropna()
+    read = docs.select(F.col(id_col).alias("_doc"), F.col(text).alias("_text")).dropna()
+    known = stored(asked.select("_item", F.posexplode(item_windows("_item_text")).alias("_place", "_hashes"))
+                   .select("_item", "_place", F.explode("_hashes").alias("hash")).distinct(), "templates")
+    bits = _filter_of(known)
+
+    @F.pandas_udf("array<long>")
+    def known_windows(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([np.unique(np.concatenate([_passing(h[counts], bits) for h, counts in template_windows(words_of(t), window)]))
+                             .view(np.int64) for t in texts])
+
+    sizes = known.groupBy("_item").agg(F.count_distinct("_place").alias("_windows"))
+    shared = read.select("_doc", F.explode(known_windows("_text")).alias("hash")).join(known, "hash") \
+        .groupBy("_doc", "_item").agg(F.count_distinct("_place").alias("_shared"))
     likely = stored(shared.join(sizes, "_item").where(F.col("_shared") >= least_share * F.col("_windows"))
                     .select("_doc", "_item"), "candidates")
 
     @F.pandas_udf("share double, verbatim boolean")
     def compare(item_texts: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_consistent(i, t, window) for i, t in zip(item_texts, texts)], columns=["share", "verbatim"])
+        return pd.DataFrame([_held(i, t, window) for i, t in zip(item_texts, texts)], columns=["share", "verbatim"])
 
-    asked = items.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_item_text")).where("_item_text is not null")
-    read = docs.select(F.col(id_col).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
     found = read.join(likely, "_doc").join(asked, "_item").withColumn("_found", compare("_item_text", "_text"))
     return found.where(F.col("_found.share") >= least_share).groupBy(F.col("_doc").alias(id_col), F.col("_item").alias(item_id)) \
         .agg(F.max("_found.share").alias("share"), F.bool_or("_found.verbatim").alias("verbatim"))

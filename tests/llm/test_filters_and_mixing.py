@@ -71,6 +71,23 @@ def test_questions_are_found_with_other_numbers_names_and_units(spark):
     assert templates.find_benchmark_items(table, "doc_id", "text", bench.where("false"), "item", "question").count() == 0
 
 
+def leaks(spark, pairs):
+    """For each pair of a question and a text whether the text is found to hold it."""
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(pairs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(pairs)], "item long, question string")
+    found = templates.find_benchmark_items(table, "doc_id", "text", bench, "item", "question").collect()
+    pairs_found = {(r["doc_id"], r["item"]) for r in found}
+    return [(i, i) in pairs_found for i in range(len(pairs))]
+
+
+def test_questions_are_found_whose_sentences_begin_with_the_name(spark):
+    # Made-up questions.
+    ask = "{n} has 12 apples. {n} gives 3 apples to Ann. {n} then buys 5 more apples. How many apples does {n} have now?"
+    lines = "We saw that the old Miller sold his grey horse to the young Baker before the long winter came"
+    assert leaks(spark, [(ask.format(n="Tom"), ask.format(n="Sam")), (lines, lines.replace(" Miller", "\nMiller").replace(" Baker", "\nBaker")),
+                         ("Then he went home. " * 2 + "So they ate all the bread", "and " + "then he went home, " * 2 + "so they ate all the bread")]) == [True] * 3
+
+
 def plain_targets(sizes, weights, limit):
     """Share the total by weight; cut what exceeds the limit and share it again, until nothing does."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
