@@ -103,8 +103,9 @@ def _held(item: str, text: str, length: int) -> tuple[float, bool]:
     """The share of an item's windows that a text holds with consistent slots, and whether all values are equal.
 
     Windows are aligned by the distance between their places in both. On an alignment words fit if they are equal
-    or fill the same kind of slot. Slots are consistent if each value of the item always stands for the same value
-    of the text, and distinct values for distinct ones.
+    or fill the same kind of slot. Numbers and units may change each on its own. Names are consistent if each of the
+    item always stands for the same one of the text, and distinct names for distinct ones; windows with a name that
+    isn't, are not held.
     """
     a, b = words_of(item), words_of(text)
     count = len(a.plain) - length + 1
@@ -141,10 +142,14 @@ def _all_of(flags: np.ndarray, length: int) -> np.ndarray:
 
 
 def _clashing(x: Words, y: Words, read: np.ndarray) -> np.ndarray:
-    """Which slots clash with another one: all, if any value that is read stands for two or two stand for it."""
-    slots = read & (x.number & y.number | x.unit & y.unit | x.name & y.name)
-    pairs = set(zip(x.plain[slots].tolist(), y.plain[slots].tolist()))
-    return slots & (not len(pairs) == len({p for p, _ in pairs}) == len({q for _, q in pairs}))
+    """Which names stand for another one, though one of the two is also read opposite a third."""
+    names = read & x.name & y.name
+    pairs = np.unique(np.stack([x.plain[names], y.plain[names]]), axis=1)
+    shared = []
+    for mine, side in zip((x.plain, y.plain), pairs):
+        values, times = np.unique(side, return_counts=True)
+        shared.append(np.isin(mine, values[times > 1]))
+    return names & (x.plain != y.plain) & (shared[0] | shared[1])
 
 
 def _filter_of(known: DataFrame) -> np.ndarray:

@@ -88,6 +88,15 @@ def test_questions_are_found_whose_sentences_begin_with_the_name(spark):
                          ("Then he went home. " * 2 + "So they ate all the bread", "and " + "then he went home, " * 2 + "so they ate all the bread")]) == [True] * 3
 
 
+def test_numbers_may_coincide_and_a_clashing_name_costs_only_its_windows(spark):
+    # Made-up questions.
+    train = "If a train goes {} km in {} hours without a stop, how far does it go in a day?"
+    fruit = "She buys {} apples and {} pears at the old market and eats them all"
+    tale = "then Tom went home. " + " ".join(f"the {w} ran over the hill and was not seen" for w in ("dog", "cat", "cow", "fox")) + " until Tom came"
+    assert leaks(spark, [(train.format(12, 3), train.format(5, 5)), (fruit.format(3, 3), fruit.format(4, 6)),
+                         (tale, tale.replace("until Tom", "until Sam"))]) == [True] * 3
+
+
 def plain_targets(sizes, weights, limit):
     """Share the total by weight; cut what exceeds the limit and share it again, until nothing does."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
