@@ -23,7 +23,11 @@ UNITS = frozenset((
 NUMBERS = frozenset((
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion").split())
-TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?:\n]")
+# Scripts written without spaces, of which each character is a word: Thai, Lao, Burmese, Khmer, kana, Chinese.
+UNSPACED = ("\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECD\u0EDC-\u0EDF\u1000-\u103F\u1050-\u109F\u1780-\u17D3\u3005-\u3007\u3041-\u309F"
+            "\u30A1-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFD")
+LETTERS = rf"[^\W\d_{UNSPACED}]+"
+TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|{LETTERS}(?:['’]{LETTERS})*|[{UNSPACED}]|[.!?:\n]")
 # What a token can be, in the low bits of its code; the other bits are the hash of the lower-cased word.
 BREAK, NUMBER, UNIT, CAPITAL = (np.uint64(1 << i) for i in range(4))
 KINDS = np.uint64(15)
@@ -105,12 +109,12 @@ def _held(item: str, text: str, length: int) -> tuple[float, bool]:
     Windows are aligned by the distance between their places in both. On an alignment words fit if they are equal
     or fill the same kind of slot. Numbers and units may change each on its own. Names are consistent if each of the
     item always stands for the same one of the text, and distinct names for distinct ones; windows with a name that
-    isn't, are not held.
+    isn't, are not held. An item without a window that counts is held if the text has all its words in a row.
     """
     a, b = words_of(item), words_of(text)
+    if not any(counts.any() for _, counts in template_windows(a, length)):
+        return float(len(a.plain) > 0 and a.plain.tobytes() in b.plain.tobytes()), True
     count = len(a.plain) - length + 1
-    if count <= 0:
-        return 0.0, False
     shifts = []
     for ours, _ in template_windows(a, length):
         order = np.argsort(ours, kind="stable")
@@ -173,35 +177,47 @@ def find_benchmark_items(docs: DataFrame, id_col: str, text: str, items: DataFra
     A document is a candidate if it has at least `least_share` of an item's template windows, found by joining
     the hashes. Only hashes that pass a bit table of the items' hashes are joined; its size is fixed. Each
     candidate is then held against the item's text: that share of its windows must have consistent slots.
-    `verbatim` tells whether numbers, names and units are the item's own. Items of fewer words than a window, and
-    null texts and ids, match nothing; repeated rows are found once.
+    `verbatim` tells whether numbers, names and units are the item's own. Items that have no template window, being
+    short or mostly placeholders, are found only as they are, by their first words and then by all. Null ids and
+    texts without words match nothing; repeated rows are found once.
     """
 
-    @F.pandas_udf("array<array<long>>")
-    def item_windows(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("first_words int, hashes array<array<long>>")
+    def item_windows(texts: pd.Series) -> pd.DataFrame:
         out = []
-        for t in texts:
-            readings = template_windows(words_of(t), window)
-            out.append([[int(h) for h, counts in place if counts] for place in zip(*(zip(h.view(np.int64), c) for h, c in readings))])
-        return pd.Series(out)
+        for words in map(words_of, texts):
+            readings = [np.where(counts, h.view(np.int64).astype(object), None) for h, counts in template_windows(words, window)]
+            places, first = [[h for h in place if h is not None] for place in zip(*readings)], 0
+            if not any(places):
+                first = min(len(words.plain), window)
+                places = [window_hashes(words.plain[:first], first).view(np.int64).tolist()] if first else []
+            out.append((first, places))
+        return pd.DataFrame(out, columns=["first_words", "hashes"])
 
     asked = items.select(F.col(item_id).alias("_item"), F.col(item_text).alias("_item_text")).dropna()
     read = docs.select(F.col(id_col).alias("_doc"), F.col(text).alias("_text")).dropna()
-    known = stored(asked.select("_item", F.posexplode(item_windows("_item_text")).alias("_place", "_hashes"))
-                   .select("_item", "_place", F.explode("_hashes").alias("hash")).distinct(), "templates")
+    version = ["_item", "_version"]  # an id may stand for several texts
+    known = stored(asked.select("_item", F.xxhash64("_item_text").alias("_version"), item_windows("_item_text").alias("_w"))
+                   .select(*version, "_w.first_words", F.posexplode("_w.hashes").alias("_place", "_hashes"))
+                   .select(*version, "first_words", "_place", F.explode("_hashes").alias("hash")).distinct(), "templates")
     bits = _filter_of(known)
+    lengths = [r[0] for r in known.where("first_words > 0").select("first_words").distinct().collect()]
 
     @F.pandas_udf("array<long>")
     def known_windows(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.unique(np.concatenate([_passing(h[counts], bits) for h, counts in template_windows(words_of(t), window)]))
-                             .view(np.int64) for t in texts])
-
-    sizes = known.groupBy("_item").agg(F.count_distinct("_place").alias("_windows"))
+            out = []
+            for words in map(words_of, texts):
+                hashes = [h[counts] for h, counts in template_windows(words, window)]
+                hashes += [window_hashes(words.plain, n) for n in lengths]
+                out.append(np.unique(np.concatenate([_passing(h, bits) for h in hashes])).view(np.int64))
+            yield pd.Series(out)
+
+    sizes = known.groupBy(version).agg(F.count_distinct("_place").alias("_windows"))
     shared = read.select("_doc", F.explode(known_windows("_text")).alias("hash")).join(known, "hash") \
-        .groupBy("_doc", "_item").agg(F.count_distinct("_place").alias("_shared"))
-    likely = stored(shared.join(sizes, "_item").where(F.col("_shared") >= least_share * F.col("_windows"))
-                    .select("_doc", "_item"), "candidates")
+        .groupBy("_doc", *version).agg(F.count_distinct("_place").alias("_shared"))
+    likely = stored(shared.join(sizes, version).where(F.col("_shared") >= least_share * F.col("_windows"))
+                    .select("_doc", "_item").distinct(), "candidates")
 
     @F.pandas_udf("share double, verbatim boolean")
     def compare(item_texts: pd.Series, texts: pd.Series) -> pd.DataFrame:

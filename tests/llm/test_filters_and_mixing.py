@@ -97,6 +97,14 @@ def test_numbers_may_coincide_and_a_clashing_name_costs_only_its_windows(spark):
                          (tale, tale.replace("until Tom", "until Sam"))]) == [True] * 3
 
 
+def test_items_without_template_windows_are_found_as_they_are(spark):
+    # Made-up questions: short, in title case, a row of numbers, and in scripts without spaces.
+    title, row = "The Old Man And The Grey Sea Of Northern Norway", "3 5 8 12 17 23 30 38 47 57"
+    assert leaks(spark, [("What is the capital of France?", "He asked: what is the capital of France? Paris."), (title, f"I read {title} twice"),
+                         (row, f"Go on: {row} and so on"), ("法国的首都是哪里？", "请问法国的首都是哪里？巴黎。"), ("เมืองหลวง", "ถามว่าเมืองหลวงคือ"),
+                         (row, row.replace("12", "13")), ("What is the capital of Spain?", "What is the capital of Italy?")]) == [True] * 5 + [False] * 2
+
+
 def plain_targets(sizes, weights, limit):
     """Share the total by weight; cut what exceeds the limit and share it again, until nothing does."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
