@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,19 +49,37 @@ def with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(fitting, "host", "left").withColumn("rule", best).drop("_rules")
 
 
+def resolve(page: str, target: str) -> str | None:
+    """The address that a link on a page leads to; null if it is malformed or leads to no host."""
+    try:
+        address = urljoin(page, target)
+    except ValueError:
+        return None
+    return address if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", address) else None
+
+
+def canonical_form(url: Column) -> Column:
+    """An address without scheme, `www.` or `m.`, query, fragment, final slash and `.html`."""
+    return F.concat(F.lit("canonical://"), F.regexp_replace(url_host(url), r"^(www|m)\.", ""),
+                    F.regexp_replace(url_path(url), r"(\.html|/)$", ""))
+
+
 def page_links(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Links `url, target` between addresses of the same page: canonical link tags and refreshes in the html,
-    and each address's own canonical form, to which sites redirect: without scheme, `www.` or `m.`, query,
-    fragment, final slash and `.html`. Links relative to the site's root are resolved; other relative ones are
-    left out."""
-    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    resolved against the page's address, and the canonical form of each page's and each target's address, to which
+    sites redirect."""
+
+    @F.pandas_udf("string")
+    def resolved(addresses: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([resolve(a, t) for a, t in zip(addresses, targets)], dtype=object)
+
     found = [F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
              F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)]
-    found = [F.when(t.startswith("/"), F.concat(site, t)).when(t.contains("://"), t) for t in found]
-    plain = F.concat(F.lit("canonical://"), F.regexp_replace(url_host(F.col(url)), r"^(www|m)\.", ""),
-                     F.regexp_replace(url_path(F.col(url)), r"(\.html|/)$", ""))
-    links = pages.where(F.col(url).contains("://")).select(
-        F.col(url).alias("url"), F.explode(F.array_compact(F.array(*found, plain))).alias("target"))
+    pages = pages.where(F.col(url).contains("://"))
+    tags = pages.select(F.col(url).alias("url"), F.explode(F.array(*found)).alias("target")).where("target != ''") \
+        .select("url", resolved("url", "target").alias("target")).where("target is not null")
+    ends = F.array(F.struct("url", "target"), F.struct(F.col("target").alias("url"), canonical_form(F.col("target")).alias("target")))
+    links = pages.select(F.col(url).alias("url"), canonical_form(F.col(url)).alias("target")).union(tags.select(F.inline(ends)))
     return links.where("url != target").distinct()
 
 

@@ -77,6 +77,18 @@ def test_urls_are_judged_by_rules_then_aliases(spark):
     assert judged.columns == ["url", "html", "extra", "host", "path", "rule", "verdict"]
 
 
+def test_blocks_carry_over_relative_links_and_other_forms_of_their_targets(spark):
+    rules = spark.createDataFrame([("bad.com", "/", "block"), ("a.org", "/bad/", "block")], urls.RULES)
+    tag = '<link rel="canonical" href="{}">'
+    pages = [("http://a.org/x/1", tag.format("../bad/1"), "block"), ("http://a.org/x/2", tag.format("1"), "block"),
+             ("http://b.org/x", tag.format("//bad.com/x"), "block"), ("http://c.org/x", tag.format("http://b.org/x/?from=c"), "block"),
+             ("http://d.org/x", tag.format("y.html"), "allow"), ("http://e.org/x", tag.format("mailto:me"), "allow"),
+             ("http://f.org/x", tag.format("http://[bad.com/"), "allow")]
+    table = spark.createDataFrame([p[:2] for p in pages], "url string, html string")
+    judged = urls.judge_urls(table, "url", rules, urls.page_links(table, "url", "html")).collect()
+    assert {r["url"]: r["verdict"] for r in judged} == {u: v for u, _, v in pages}
+
+
 def test_an_allowed_alias_outweighs_a_blocked_one(spark):
     rules = spark.createDataFrame([("bad.com", "/", "block"), ("good.net", "/", "allow")], urls.RULES)
     links = spark.createDataFrame([("http://a.org/", "http://bad.com/"), ("http://a.org/", "http://good.net/")], "url string, target string")
