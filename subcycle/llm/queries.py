@@ -90,5 +90,5 @@ def document_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of the training set on which each document is placed."""
-    return sharding.place_on_shards(table(spark, folder, "documents").select("doc_id"), "doc_id", SHARDS)
+    """The documents, each with the shard of the training set on which it is placed."""
+    return sharding.place_on_shards(table(spark, folder, "documents"), "doc_id", SHARDS)

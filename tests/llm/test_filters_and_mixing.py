@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from subcycle.llm import digest, mixing, quality, sharding, templates, toxicity
+from subcycle.llm import digest, mixing, quality, queries, sharding, templates, toxicity
 
 from .conftest import sentence
 
@@ -164,6 +164,13 @@ def test_every_row_gets_a_shard(spark, docs, rows, nothing):
     assert sharding.place_on_shards(nothing, "doc_id", ["a"], 101).count() == 0
 
 
+def test_whole_documents_are_placed_and_those_without_an_id_spread(spark, tmp_path):
+    table = spark.createDataFrame([(None, f"text {i}") for i in range(50)], "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.document_shards(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "text", "slot", "shard"] and placed.select("shard").distinct().count() > 10
+
+
 def test_digests_stay_close_under_edits(docs):
     rng = random.Random(3)
     texts = [sentence(rng, 300) for _ in range(20)]
