@@ -6,13 +6,14 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import output_dir
-from . import mixing, quality, sharding, simhash, spans, templates, toxicity, urls, warc
+from . import alignment, mixing, perplexity, quality, sharding, simhash, spans, templates, toxicity, urls, warc
 
 # Which sites may be used: host and path prefix, the longest fitting rule decides.
 SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -92,3 +93,18 @@ def document_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, each with the shard of the training set on which it is placed."""
     return sharding.place_on_shards(table(spark, folder, "documents"), "doc_id", SHARDS)
+
+
+def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut each document, and how usual the links between their tokens are.
+
+    `tokenizers` is the folder with their files, by default the one that the environment names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(table(spark, folder, "documents"), "doc_id", "text", os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                      os.path.join(tokenizers, "piece_bpe_32k.model"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long, varied and well spelled enough to be kept, with the counts that decide it."""
+    return perplexity.judge_spelling(table(spark, folder, "documents"), "doc_id", "text", "lang")
