@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from ..session import stored
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A text from one space that follows a visible character to the next. No token of either kind reaches over such a place.
 UNIT = re.compile(r" \s*(?:\S+|\Z)(?:[^\S ]\s*(?:\S+|\Z))*")
-UNITS_KEPT = 1 << 18
+UNITS_KEPT = 1 << 19
 PART_CHARACTERS = 5_000_000
 STRIDE = 16
 
@@ -93,11 +93,25 @@ class Pair:
         if len(self.seen) + len(fresh) > UNITS_KEPT:
             self.seen.clear()
             fresh = list(set(units))
-        for unit, *ids in zip(fresh, *(side.encode(fresh) for side in self.sides)):
-            whole = all(b"".join(map(side.tokens.__getitem__, i)) == unit.encode("utf-8", "replace") for side, i in zip(self.sides, ids))
-            self.seen[unit] = tuple(np.array(i, np.int32).tobytes() for i in ids) if whole else (b"", b"")
+        text = "".join(fresh).encode("utf-8", "replace")
+        packed, whole = [], True
+        for side in self.sides:
+            ids = side.encode(fresh)
+            flat = np.fromiter(chain.from_iterable(ids), np.int32)
+            whole &= b"".join(map(side.tokens.__getitem__, flat.tolist())) == text
+            stops = [4 * stop for stop in accumulate(map(len, ids))]
+            data = flat.tobytes()
+            packed.append([data[i:j] for i, j in zip([0, *stops], stops)])
+        found = list(zip(*packed))
+        if not whole:
+            found = [ids if self._gives(unit, ids) else (b"", b"") for unit, ids in zip(fresh, found)]
+        self.seen.update(zip(fresh, found))
         return [self.seen[u] for u in units]
 
+    def _gives(self, unit: str, packed: tuple[bytes, bytes]) -> bool:
+        return all(b"".join(map(side.tokens.__getitem__, np.frombuffer(ids, np.int32).tolist())) == unit.encode("utf-8", "replace")
+                   for side, ids in zip(self.sides, packed))
+
 
 @lru_cache(maxsize=1)
 def tokenizer_pair(byte_level: bytes, pieces: bytes) -> Pair:
