@@ -78,3 +78,6 @@ MAX_AMOUNT = "99999999.99"
 
 # Default clock for runs that do not pass one: the end of the event window.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)
+
+# Statistics of the ingest are counted over windows of this many seconds.
+STATS_SECONDS = 30

@@ -118,18 +118,24 @@ def append_new(prior: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the ingest job
 
-def invalid_positions(parsed: DataFrame) -> DataFrame:
-    """Distinct positions failing validation, with the payload's own ids, raw bytes and fault list.
+def received(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The messages, parsed once and stored: typed event columns, `valid`, and in `_raw` what a dead letter tells of a
+    message that isn't."""
+    parsed = E.decode_validated(messages, as_of)
+    raw = F.struct(F.col("_s_event_id").alias("event_id"), F.lower("_s_subscription_id").alias("subscription_id"),
+                   F.col("_etype").alias("event_type"), F.array_join("error_fields", ",").alias("_errors"))
+    return stored(parsed.withColumn("_raw", F.when(~F.col("valid"), raw)).select(E.wide(parsed, "value", "valid").columns + ["_raw"]), "received")
 
-    Raw bytes are kept only for failing rows, so deduplicating positions shuffles little.
-    """
-    bad = ~F.col("valid")
-    invalid = parsed.select(*POS, F.col("_s_event_id").alias("event_id"),
-                            F.lower(F.col("_s_subscription_id")).alias("subscription_id"),
-                            F.col("_etype").alias("event_type"), F.when(bad, F.col("key")).alias("key"),
-                            F.when(bad, F.col("value")).alias("value"), "timestamp",
-                            F.array_join("error_fields", ",").alias("_errors"), bad.alias("_bad"))
-    return E.keep_after_dedup(invalid, "_bad")
+
+def valid_events(messages: DataFrame) -> DataFrame:
+    return messages.where("valid").drop("valid", "_raw")
+
+
+def invalid_positions(messages: DataFrame) -> DataFrame:
+    """Distinct positions that fail validation, with the payload's own ids, raw bytes and fault list."""
+    bad = messages.where("not valid").select(*POS, "_raw.event_id", "_raw.subscription_id", "_raw.event_type", "key", "value",
+                                             "timestamp", "_raw._errors")
+    return E.distinct_positions(bad)
 
 
 class Ingest:
@@ -144,10 +150,9 @@ class Ingest:
         self.as_of = as_of
         if groups is None:
             messages = topic_source(self.spark, base) if messages is None else messages
-            parsed = E.decode_validated(messages, as_of)
+            parsed = received(messages, as_of)
             invalid = invalid_positions(parsed)
-            tx = read_table(self.spark, base, "transactions")
-            ev = L.flag_ledger(E.wide(parsed, "valid", "value"), tx)
+            ev = L.flag_ledger(valid_events(parsed), read_table(self.spark, base, "transactions"))
             groups = L.replay_groups(ev, read_table(self.spark, base, "subscriptions"), keep_unmatched=True,
                                      carry=("value",))
             groups = groups.checkpoint(eager=True) if checkpoint else groups

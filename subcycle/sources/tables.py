@@ -44,17 +44,22 @@ def write_version(df: DataFrame, root: str, name: str, version: str, partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    commit(spark, root, name, version, attempt)
+    return path
+
+
+def commit(spark: SparkSession, root: str, name: str, version: str, text: str) -> None:
+    """Put `text` into a version's marker, replacing an earlier one in one step."""
     marker = f"{root.rstrip('/')}/{name}/_COMMITTED/{version}"
-    fs, ready = _fs(spark, f"{marker}.{attempt}.tmp")
+    fs, ready = _fs(spark, f"{marker}.{uuid.uuid4().hex}.tmp")
     out = fs.create(ready, True)
-    out.write(attempt.encode())
+    out.write(text.encode())
     out.close()
     jvm = spark.sparkContext._jvm
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(ready.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context.rename(ready, jvm.org.apache.hadoop.fs.Path(marker), options)
-    return path
 
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
@@ -65,13 +70,30 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     return sorted(n for s in fs.listStatus(p) if not (n := s.getPath().getName()).endswith(".tmp"))
 
 
-def version_path(spark: SparkSession, root: str, name: str, version: str) -> str:
-    """The folder that a committed version's marker names."""
+def committed_text(spark: SparkSession, root: str, name: str, version: str) -> str:
+    """What a committed version's marker holds."""
     fs, marker = _fs(spark, f"{root.rstrip('/')}/{name}/_COMMITTED/{version}")
     file = fs.open(marker)
-    attempt = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
     file.close()
-    return f"{root.rstrip('/')}/{name}/v={version}/{attempt}"
+    return text
+
+
+def version_path(spark: SparkSession, root: str, name: str, version: str) -> str:
+    """The folder that a committed version's marker names."""
+    return f"{root.rstrip('/')}/{name}/v={version}/{committed_text(spark, root, name, version)}"
+
+
+def publish_once(df: DataFrame, folder: str) -> None:
+    """Write `df` so that `folder` appears complete or not at all. If it is there already, it stays as it is."""
+    spark = df.sparkSession
+    if _exists(spark, folder):
+        return
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    ready = f"{parent}/_{name}-{uuid.uuid4().hex}"
+    df.write.parquet(ready)
+    fs, source = _fs(spark, ready)
+    fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder))
 
 
 def read_version(spark: SparkSession, root: str, name: str, schema: str, version: str | None = None

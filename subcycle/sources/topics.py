@@ -50,11 +50,12 @@ def kafka_source(spark: SparkSession, bootstrap: str, topics=C.EVENT_TOPICS, str
     return reader.load().select(*MESSAGE_COLUMNS)
 
 
-def stream_source(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Message files as a stream with the declared message schema, a few files per micro-batch."""
-    return (spark.readStream.schema(schemas.MESSAGE)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+def stream_source(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Message files as a stream with the declared message schema: all new files in a micro-batch, or a few."""
+    reader = spark.readStream.schema(schemas.MESSAGE)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def write_topics(messages: DataFrame, folder: str) -> None:

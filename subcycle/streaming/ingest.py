@@ -1,11 +1,12 @@
 """The ingest job as a restartable stream.
 
-Every micro-batch goes through `foreachBatch`: its messages are decoded once and stored in an inbox under
-the batch id; the subscriptions it touches are replayed over everything received so far (so a late event
-re-evaluates its subscription), and their rows replace the previous state. State and tables are written as
-a version named by the batch id and committed last, and only then does the stream commit its offsets: a
-batch run again after a failure rewrites the same version, so nothing is lost or written twice. The final
-versions equal the batch ingest over the same messages, whatever the batch boundaries.
+Each micro-batch replays the subscriptions that it touches over all their events, old and new, so a late event is judged
+at its place. Their histories are kept in buckets (see `buckets`), of which a batch reads and writes only those it
+touches. The new version is committed before the stream commits its offsets, and is named by the batch: a batch that runs
+again after a failure replaces its own version, so nothing is lost or counted twice.
+
+The operational tables follow from the histories. `publish` writes them as the batch ingest does, and they equal its
+tables, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -15,105 +16,92 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import events as E
+from ..functions import constants as C
 from ..operators import lifecycle as L
-from ..plans.lifecycle import Ingest, invalid_positions
+from ..plans import lifecycle as P
 from ..session import utc
-from ..sources.tables import committed_versions, read_table, read_version, version_path, write_version
+from ..sources.tables import commit, committed_versions, publish_once, read_table
 from ..sources.topics import only_event_topics, stream_source
+from . import windows
+from .buckets import Buckets
 
-GROUPS = "replay_state"
-INVALID = "invalid_positions"
-INBOX = "inbox"
+SUB = "subscription_id"
+INVALID = ("topic string, partition int, offset bigint, event_id string, subscription_id string, event_type string, "
+           "key binary, value binary, timestamp timestamp, _errors string")
 
 
 def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+    """Versions follow the batches; 0 is the state before the first."""
+    return f"{batch_id + 1:012d}"
 
 
 class StreamIngest:
-    """State of one streaming ingest: the inbox, the per-subscription replay state and the tables."""
-
-    def __init__(self, spark: SparkSession, base: str, root: str, as_of: datetime | None = None):
-        self.spark = utc(spark)
-        self.base = base
-        self.root = root.rstrip("/")
-        self.as_of = as_of
-
-    def _previous(self, name: str, batch_id: int) -> str | None:
-        older = [v for v in committed_versions(self.spark, self.root, name) if v < _version(batch_id)]
-        return older[-1] if older else None
-
-    def _read(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(version_path(self.spark, self.root, name, version))
+    """One streaming ingest under the folder `root`: histories per subscription, invalid messages and window counts.
+
+    `base` holds the stored subscriptions and the ledger that the stream starts from.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, root: str, as_of: datetime | None = None, buckets: int = 64):
+        self.spark, self.base, self.root, self.as_of = utc(spark), base, root.rstrip("/"), as_of
+        self.state = f"{self.root}/state"
+        nothing = P.valid_events(P.received(spark.createDataFrame([], "topic string, key binary, value binary, partition int, offset bigint, "
+                                                                       "timestamp timestamp"))).withColumn("in_ledger", F.lit(False))
+        begin = L.replay_groups(nothing, read_table(spark, base, "subscriptions").where("id is not null"), keep_unmatched=True, carry=("value",))
+        self.histories = Buckets(spark, self.state, "histories", [SUB], begin.schema, buckets)
+        self.ledger = Buckets(spark, self.state, "ledger_keys", ["idempotency_key"], "idempotency_key string", buckets)
+        self.invalid = Buckets(spark, self.state, "invalid", P.POS, INVALID, buckets)
+        if not committed_versions(spark, self.state, "begun"):
+            every = list(range(buckets))
+            self.histories.replace(begin, _version(-1), every)
+            keys = read_table(spark, base, "transactions").select("idempotency_key").where("idempotency_key is not null").distinct()
+            self.ledger.replace(keys, _version(-1), every)
+            commit(spark, self.state, "begun", _version(-1), "")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        parsed = E.decode_validated(only_event_topics(batch), self.as_of)
-        wide = E.wide(parsed, "valid", "value")
-        write_version(wide, self.root, INBOX, _version(batch_id))
-        write_version(invalid_positions(parsed), self.root, INVALID, _version(batch_id))
-
-        inbox_versions = [v for v in committed_versions(spark, self.root, INBOX) if v <= _version(batch_id)]
-        inbox = None
-        for v in inbox_versions:
-            part = self._read(INBOX, v)
-            inbox = part if inbox is None else inbox.unionByName(part)
-        current = self._read(INBOX, _version(batch_id))
-        touched = current.select(F.when(F.col("valid"), F.col("subscription_id")).alias("_t")) \
-            .filter(F.col("_t").isNotNull()).distinct()
-        events = inbox.join(touched, inbox["subscription_id"] == touched["_t"], "left_semi")
-        stored = read_table(spark, self.base, "subscriptions")
-        ev = L.flag_ledger(events, read_table(spark, self.base, "transactions"))
-        fresh = L.replay_groups(ev, stored, keep_unmatched=False, carry=("value",))
-        fresh = fresh.filter(F.col("subscription_id").isNotNull())
-
-        prev = self._previous(GROUPS, batch_id)
-        if prev is None:
-            base_groups = L.replay_groups(ev.limit(0), stored, keep_unmatched=True, carry=("value",))
-        else:
-            base_groups = self._read(GROUPS, prev)
-        kept = base_groups.join(touched, base_groups["subscription_id"] == touched["_t"], "left_anti")
-        groups = kept.unionByName(fresh.select(*kept.columns))
-        write_version(groups, self.root, GROUPS, _version(batch_id))
-
-        state = self._read(GROUPS, _version(batch_id))
-        invalid = None
-        for v in [v for v in committed_versions(spark, self.root, INVALID) if v <= _version(batch_id)]:
-            part = self._read(INVALID, v)
-            invalid = part if invalid is None else invalid.unionByName(part)
-        invalid = E.distinct_positions(invalid)
-        job = Ingest(spark, self.base, self.as_of, groups=state, invalid=invalid)
-        job.write(f"{self.root}/tables", _version(batch_id))
-        write_version(job.outcomes(), self.root, "outcomes", _version(batch_id))
-        write_version(job.outcome_times(), self.root, "outcome_times", _version(batch_id))
+        """Take in one micro-batch."""
+        version = _version(batch_id)
+        messages = P.received(only_event_topics(batch), self.as_of)
+        valid = P.valid_events(messages)
+        known = self.ledger.read(only=self.ledger.touched(valid.where("idempotency_key is not null")))
+        new = L.flag_ledger(valid, known)
+        ids, at = valid.select(SUB).distinct(), self.histories.touched(valid)
+        held = self.histories.read(version, at)
+        before = held.join(ids, SUB, "left_semi")
+        old = before.select(SUB, F.explode("z").alias("_x")).select(SUB, "_x.e.*")
+        stored_rows = before.where("s_id is not null").select(*[F.col(f"s_{c}").alias(c) for c in L.SNAPSHOT_COLUMNS])
+        after = L.replay_groups(old.unionByName(new.select(old.columns)), stored_rows, carry=("value",))
+        self.histories.replace(held.join(ids, SUB, "left_anti").unionByName(after.select(held.columns)), version, at)
+        invalid = self.invalid.add_new(P.invalid_positions(messages), version)
+
+        after = self.histories.read(only=at).join(ids, SUB, "left_semi")
+        changes = windows.changes([(L.replay_rows(before), -1), (L.replay_rows(after), 1),
+                                   (invalid.withColumn("outcome", F.lit("invalid")), 1)])
+        publish_once(changes, f"{self.root}/changes/{version}")
+
+    def result(self) -> P.Ingest:
+        """What has been ingested so far, with the same outcomes and tables as one batch over all of it."""
+        return P.Ingest(self.spark, self.base, self.as_of, groups=self.histories.read(), invalid=self.invalid.read())
 
     def outcomes(self) -> DataFrame:
-        return read_version(self.spark, self.root, "outcomes", OUTCOMES_SCHEMA)
-
-    def outcome_times(self) -> DataFrame:
-        return read_version(self.spark, self.root, "outcome_times",
-                            "topic string, partition int, offset bigint, timestamp timestamp, outcome string")
-
+        return self.result().outcomes()
 
-OUTCOMES_SCHEMA = ("topic string, partition int, offset bigint, event_id string, subscription_id string, "
-                   "event_type string, outcome string, status_before string, status_after string")
+    def publish(self) -> dict[str, str]:
+        """Write the operational tables and the dead-letter topics under `root`/tables, as of the last micro-batch."""
+        return self.result().write(f"{self.root}/tables", committed_versions(self.spark, self.state, "histories")[-1])
 
 
-def run_ingest_stream(spark: SparkSession, source: DataFrame, base: str, root: str,
-                      as_of: datetime | None = None, available_now: bool = True) -> StreamIngest:
-    """Run (or resume) the streaming ingest of `source` until the available input is processed."""
-    job = StreamIngest(spark, base, root, as_of)
-    writer = (source.writeStream.foreachBatch(job.process)
-              .option("checkpointLocation", f"{job.root}/_checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+def run_ingest_stream(spark: SparkSession, source: DataFrame, base: str, root: str, as_of: datetime | None = None,
+                      available_now: bool = True, buckets: int = 64) -> StreamIngest:
+    """Run (or resume) the streaming ingest of `source`: all that is there now, or on and on every 30 seconds."""
+    job = StreamIngest(spark, base, root, as_of, buckets)
+    writer = source.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{job.root}/_checkpoint")
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{C.STATS_SECONDS} seconds")).start()
     if available_now:
         query.awaitTermination()
     return job
 
 
-def ingest_stream_from_folder(spark: SparkSession, folder: str, base: str, root: str,
-                              files_per_trigger: int = 1, as_of: datetime | None = None) -> StreamIngest:
-    """Streaming ingest of message files dropped into `folder` (declared schema, a few files per batch)."""
-    return run_ingest_stream(spark, stream_source(spark, folder, files_per_trigger), base, root, as_of)
+def ingest_stream_from_folder(spark: SparkSession, folder: str, base: str, root: str, files_per_trigger: int | None = None,
+                              as_of: datetime | None = None, buckets: int = 64) -> StreamIngest:
+    """Streaming ingest of message files dropped into `folder`, all new ones at once or a few at a time."""
+    return run_ingest_stream(spark, stream_source(spark, folder, files_per_trigger), base, root, as_of, buckets=buckets)

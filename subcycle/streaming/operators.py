@@ -1,5 +1,4 @@
-"""Streaming operators: key deduplication under a watermark, windowed outcome counts and a stateful
-low-latency lifecycle replay."""
+"""Streaming operators: deduplication by key and a stateful low-latency lifecycle replay."""
 
 from __future__ import annotations
 
@@ -14,32 +13,35 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import constants as C
 from ..operators import events as E
 from ..operators.ordering import keep_where
+from ..plans.lifecycle import received, valid_events
 from ..sources.topics import only_event_topics
+from .buckets import Buckets
 
 DEDUP_WATERMARK = "2 days"
+KEPT_EVENTS = "idempotency_key string, event_id string, subscription_id string, occurred_at timestamp"
 
 
-def dedup_stream(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Valid keyed events of a message stream, each idempotency key kept once within a two-day watermark.
+class StreamDedup:
+    """The valid events of a message stream, each idempotency key once, however much later it is sent again.
 
-    A key covers one UTC day, so the delay must exceed a day; copies arriving behind the watermark may be
-    dropped (the guarantee of `dropDuplicatesWithinWatermark`).
+    All keys seen are kept under the folder `root`, in buckets by their hash. A micro-batch is compared with the buckets of its own
+    keys and adds the new ones, so its cost follows from its size and not from the age of the stream.
     """
-    parsed = E.decode_validated(only_event_topics(messages), as_of)
-    rows = parsed.select(F.col("_s_idempotency_key").alias("idempotency_key"), "event_id", "subscription_id",
-                         "occurred_at", (F.col("valid") & F.col("_s_idempotency_key").isNotNull()).alias("_keep"))
-    kept = keep_where(rows, "_keep")
-    return (kept.withWatermark("occurred_at", DEDUP_WATERMARK)
-            .dropDuplicatesWithinWatermark(["idempotency_key"]))
-
-
-def window_counts(outcomes: DataFrame) -> DataFrame:
-    """Outcome counts per 30-second epoch-aligned window of message time."""
-    g = outcomes.groupBy(F.window("timestamp", "30 seconds").alias("w")).agg(
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("applied", "duplicate", "rejected", "invalid")],
-        F.count("*").alias("total"))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "applied",
-                    "duplicate", "rejected", "invalid", "total")
+
+    def __init__(self, spark: SparkSession, root: str, as_of: datetime | None = None, buckets: int = 64):
+        self.root, self.as_of = root.rstrip("/"), as_of
+        self.kept = Buckets(spark, self.root, "kept_events", ["idempotency_key"], KEPT_EVENTS, buckets)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        valid = valid_events(received(only_event_topics(batch), self.as_of)).where("idempotency_key is not null")
+        self.kept.add_new(valid.select("idempotency_key", "event_id", "subscription_id", "occurred_at"), f"{batch_id:012d}")
+
+    def run(self, messages: DataFrame) -> DataFrame:
+        """Process what is available of a stream of messages, and return all events kept so far."""
+        query = (messages.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        return self.kept.read()
 
 
 LIFECYCLE_OUTPUT = ("topic string, partition int, offset bigint, subscription_id string, event_id string, "
