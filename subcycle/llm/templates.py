@@ -28,7 +28,8 @@ UNSPACED = ("\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECD\u0EDC-\u0EDF\u1000-\u103F\u
             "\u30A1-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFD")
 LETTERS = rf"[^\W\d_{UNSPACED}]+"
 TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|{LETTERS}(?:['’]{LETTERS})*|[{UNSPACED}]|[.!?:\n]")
-# What a token can be, in the low bits of its code; the other bits are the hash of the lower-cased word.
+# What a token can be, in the low bits of its code; the other bits are the hash of the lower-cased word. A number written
+# as a word is marked as both number and unit.
 BREAK, NUMBER, UNIT, CAPITAL = (np.uint64(1 << i) for i in range(4))
 KINDS = np.uint64(15)
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = (np.uint64(xxhash.xxh64_intdigest(s)) for s in (b"<number>", b"<name>", b"<unit>"))
@@ -42,8 +43,8 @@ class _Codes(dict):
     """
 
     def __missing__(self, run: str) -> bytes:
-        codes = np.array([_code_of(t) for t in TOKEN.findall(run)], np.uint64).tobytes()
-        if len(self) >= 1 << 18:
+        codes = b"".join([_code_of(t).to_bytes(8, "little") for t in TOKEN.findall(run)])
+        if len(self) >= 1 << 19:
             self.clear()
         if len(run) < 50:
             self[run] = codes
@@ -54,7 +55,7 @@ def _code_of(token: str) -> int:
     if token in ".!?:\n":
         return int(BREAK)
     word = token.lower()
-    kind = NUMBER if token[0].isdigit() or word in NUMBERS else \
+    kind = NUMBER if token[0].isdigit() else NUMBER | UNIT if word in NUMBERS else \
         (UNIT if word in UNITS else 0) | (CAPITAL if token[0].isupper() and not token.isupper() else 0)
     return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) & ~15 | int(kind)
 
@@ -65,7 +66,8 @@ _codes = _Codes()
 class Words(NamedTuple):
     """A text's words: their hashes regardless of case, and which are numbers, units after a number, or names.
 
-    Every capitalised word may be a name; `starts` marks those that begin a sentence or line and so may be none.
+    Every capitalised word may be a name; `starts` marks those that begin a sentence or line and so may be none. Capitalised
+    words in a row are one name, and so are number words one number, since another name or number may have more words or fewer.
     """
 
     plain: np.ndarray
@@ -82,9 +84,20 @@ def words_of(text: str | None) -> Words:
     starts = np.concatenate([[True], breaks[:-1]])[:len(codes)][~breaks]
     codes = codes[~breaks]
     number = codes & NUMBER > 0
-    unit = (codes & UNIT > 0) & np.concatenate([[False], number[:-1]])[:len(codes)]
+    unit = (codes & UNIT > 0) & ~number & _after(number)
     name = (codes & CAPITAL > 0) & ~unit
-    return Words(codes & ~KINDS, number, unit, name, name & starts)
+    spoken = codes & (NUMBER | UNIT) == NUMBER | UNIT
+    goes_on = (name & _after(name) | spoken & _after(spoken)) & ~starts
+    if not goes_on.any():
+        return Words(codes & ~KINDS, number, unit, name, name & starts)
+    first = np.flatnonzero(~goes_on)
+    alone = np.diff(first, append=len(codes)) == 1
+    return Words(np.add.reduceat(codes & ~KINDS, first), number[first], unit[first], name[first], (name & starts)[first] & alone)
+
+
+def _after(flags: np.ndarray) -> np.ndarray:
+    """Which words follow one whose flag is set."""
+    return np.concatenate([[False], flags[:-1]])[:len(flags)]
 
 
 def template_windows(words: Words, length: int) -> list[tuple[np.ndarray, np.ndarray]]:

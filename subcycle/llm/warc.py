@@ -25,6 +25,7 @@ INDEX = "record_id string, bundle string, frame int, offset long, length long"
 RECORDS = ("record_id string, uri string, record_type string, refers_to string, payload_digest string, "
            "payload_bytes long, payload string, bundle string, frame int, offset long")
 FRAME_BYTES = 1 << 20
+FRAMES_A_TASK = 32
 BUNDLE_BYTES = 256 << 20
 # Of the seekable format: a frame that decoders skip, and the end of the seek table.
 SKIPPABLE_MAGIC, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -132,10 +133,11 @@ def seek_table(file, size: int) -> list[tuple[int, int]]:
 def read_archives(index: DataFrame, frames: DataFrame | None = None) -> DataFrame:
     """The records of an index's bundles. `frames` (`bundle, frame`) limits the reading to some frames.
 
-    A revisit has the digest and length of the full payload, and no payload. Frames are dealt out singly, so
-    a large bundle is read by many tasks.
+    A revisit has the digest and length of the full payload, and no payload. Frames are dealt out singly, `FRAMES_A_TASK`
+    to each task, so a large bundle is read by many tasks.
     """
-    wanted = (index if frames is None else frames).select("bundle", "frame").distinct()
+    wanted = stored((index if frames is None else frames).select("bundle", "frame").distinct(), "frames")
+    tasks = wanted.count() // FRAMES_A_TASK + 1
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in RECORDS.split(", ")]
@@ -154,7 +156,7 @@ def read_archives(index: DataFrame, frames: DataFrame | None = None) -> DataFram
                              payload.decode() if h["WARC-Type"] == "response" else None, bundle, int(k), at)
                             for at, h, n, payload in parse_records(text)], columns=columns)
 
-    return wanted.repartition("bundle", "frame").mapInPandas(read, RECORDS)
+    return wanted.repartition(tasks, "bundle", "frame").mapInPandas(read, RECORDS)
 
 
 def mark_revisits(pages: DataFrame, id_col: str, payload: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_questions_are_found_whose_sentences_begin_with_the_name(spark):
                          ("Then he went home. " * 2 + "So they ate all the bread", "and " + "then he went home, " * 2 + "so they ate all the bread")]) == [True] * 3
 
 
+def test_names_and_numbers_may_have_other_numbers_of_words(spark):
+    # Made-up questions.
+    ask = "{a} has {n} apples. {a} gives 3 apples to {b}. How many apples does {a} have now, and does {b} like them?"
+    tom = ask.format(a="Tom", b="Ann", n="twelve")
+    assert leaks(spark, [(tom, ask.format(a="Mary Jane", b="Aunt Eve Baker", n="thirty five")), (tom, ask.format(a="Sam", b="Eve", n=7)),
+                         (ask.format(a="Mary Jane", b="Aunt Eve", n="forty two"), tom)]) == [True] * 3
+
+
 def test_numbers_may_coincide_and_a_clashing_name_costs_only_its_windows(spark):
     # Made-up questions.
     train = "If a train goes {} km in {} hours without a stop, how far does it go in a day?"
