@@ -93,13 +93,10 @@ class Value:
                 .when(self.s == "false", F.lit(False)))
 
     def as_int(self) -> Column:
-        """JSON integers and strings of digits that fit an int."""
-        return (F.when(self.t.isin(*INT_TYPES), F.try_variant_get(self.x, "$", "int"))
-                .when(self.s.rlike(DIGITS_PATTERN), self.s.try_cast("int")))
-
-    def int_text(self) -> Column:
-        return (F.when(self.t.isin(*INT_TYPES), F.try_variant_get(self.x, "$", "string"))
-                .when(self.s.rlike(DIGITS_PATTERN), self.s))
+        """JSON integers and strings of digits, up to 38 digits."""
+        numeral = (F.when(self.t.isin(*INT_TYPES) | self.t.startswith("DECIMAL"), F.try_variant_get(self.x, "$", "string"))
+                   .when(self.s.rlike(DIGITS_PATTERN), self.s))
+        return F.when(~numeral.contains("."), numeral.try_cast("decimal(38,0)"))
 
     def money_value(self) -> Column:
         """Exact value of a JSON number or of a string holding a plain decimal numeral."""

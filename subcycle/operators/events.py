@@ -82,6 +82,8 @@ def _typed(name: str) -> Column:
         return F.lower(F.col(f"_s_{name}"))
     if kind == "money":
         return J.money_amount(conv(name))
+    if kind == "int":
+        return conv(name).try_cast("int")  # null beyond an int, though the message may be valid
     return conv(name)
 
 
@@ -332,18 +334,6 @@ def defaults_report(messages: DataFrame) -> DataFrame:
     return keep_after_dedup(out, "_keep")
 
 
-def valid_distinct(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Typed wide rows of the distinct positions that pass validation."""
-    return keep_after_dedup(wide(decode_validated(messages, as_of), "valid"), "valid")
-
-
-def first_per_event(df: DataFrame) -> DataFrame:
-    """One row per event_id: the first by (topic, partition, offset)."""
-    from pyspark.sql.window import Window
-    w = Window.partitionBy("event_id").orderBy(*POSITION)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def topic_route(messages: DataFrame) -> DataFrame:
     """The event topic each message's type routes to, and whether it sits there."""
     df = messages.withColumn("_text", J.utf8_text(F.col("value")))

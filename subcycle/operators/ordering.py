@@ -45,6 +45,17 @@ def global_rank(df: DataFrame, group_cols: list[str], order_cols: list[Column |
         .drop("_pid", "_mid", "_first", "_base")
 
 
+def with_previous(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], names: dict[str, str]) -> DataFrame:
+    """Add the columns `names` of the row before each one in its group, under the names given; null for the first.
+
+    Each row looks its neighbour up by its place (see `global_rank`), so a group may span any number of tasks. Rows of a
+    null group have no neighbours.
+    """
+    ranked = global_rank(df, group_cols, order_cols, "_place")
+    before = ranked.select(*group_cols, (F.col("_place") + 1).alias("_place"), *[F.col(c).alias(n) for c, n in names.items()])
+    return ranked.join(before, [*group_cols, "_place"], "left").select(*df.columns, *names.values())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Join on `cols` treating NULL keys as equal (a NULL group is a group); keeps the left key columns."""
     r = right.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *[c for c in right.columns if c not in cols])

@@ -94,7 +94,7 @@ def lifecycle_log(spark: SparkSession, base: str, out_dir: str | None = None) ->
     new = lifecycle_log_rows(spark, base)
     prior = read_table(spark, base, "lifecycle_events")
     root = output_dir(spark, "lifecycle_log", out_dir)
-    write_version(append_new(prior, history_table_rows(new), "id"), root, "lifecycle_events", "current")
+    write_version(append_numbered(prior, history_table_rows(new)), root, "lifecycle_events", "current")
     return new
 
 
@@ -118,6 +118,15 @@ def append_new(prior: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the ingest job
 
+def append_numbered(prior: DataFrame, new: DataFrame) -> DataFrame:
+    """Prior rows plus the new ones, whose `id` is a hash. None is lost if hashes are equal: all but the first row take another
+    id, in a fixed order, so a rerun finds its rows stored and adds nothing."""
+    others = [c for c in prior.columns if c != "id"]
+    rows = new.groupBy("id").agg(F.sort_array(F.collect_set(F.struct(*others))).alias("_rows")).select("id", F.posexplode("_rows").alias("_at", "_row"))
+    rows = rows.withColumn("id", F.when(F.col("_at") == 0, F.col("id")).otherwise(K.stable_bigint_id(F.lit("again"), F.col("id"), F.col("_at"))))
+    return prior.unionByName(rows.select("id", "_row.*").join(prior.select("id"), "id", "left_anti").select(*prior.columns))
+
+
 def received(messages: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The messages, parsed once and stored: typed event columns, `valid`, and in `_raw` what a dead letter tells of a
     message that isn't."""
@@ -217,10 +226,9 @@ class Ingest:
             "transactions": write_version(append_new(read_table(spark, base, "transactions"), self.ledger(), "id"),
                                           root, "transactions", version),
             "lifecycle_events": write_version(
-                append_new(read_table(spark, base, "lifecycle_events"), history_table_rows(self.history()), "id"),
+                append_numbered(read_table(spark, base, "lifecycle_events"), history_table_rows(self.history())),
                 root, "lifecycle_events", version),
-            "dlq_events": write_version(append_new(read_table(spark, base, "dlq_events"), self.dlq_table_rows(dl),
-                                                   "id"), root, "dlq_events", version),
+            "dlq_events": write_version(append_numbered(read_table(spark, base, "dlq_events"), self.dlq_table_rows(dl)), root, "dlq_events", version),
         }
         write_topics(self.dlq_messages(dl), f"{root}/dlq_topics")
         paths["dlq_topics"] = f"{root}/dlq_topics"
@@ -241,7 +249,7 @@ def dlq_route(spark: SparkSession, base: str, out_dir: str | None = None) -> Dat
     dl = job.dead_letters()
     root = output_dir(spark, "dlq_route", out_dir)
     write_topics(job.dlq_messages(dl), f"{root}/dlq_topics")
-    write_version(append_new(read_table(job.spark, base, "dlq_events"), job.dlq_table_rows(dl), "id"), root,
+    write_version(append_numbered(read_table(job.spark, base, "dlq_events"), job.dlq_table_rows(dl)), root,
                   "dlq_events", "current")
     return dl.drop("key", "value", "timestamp")
 
@@ -344,6 +352,6 @@ def dlq_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
     write_version(append_new(read_table(spark, base, "transactions"), ledger, "id"), root, "transactions", "current")
     # Numbered by dead letter: the subscription's own numbers are taken by the history that is stored.
     history = L.lifecycle_log(applied_rows.withColumn("id", F.concat(F.lit("dead letter "), F.col("offset"))))
-    write_version(append_new(read_table(spark, base, "lifecycle_events"), history_table_rows(history), "id"), root,
+    write_version(append_numbered(read_table(spark, base, "lifecycle_events"), history_table_rows(history)), root,
                   "lifecycle_events", "current")
     return report

@@ -54,7 +54,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return df.select(
         "log_file", J.time_value(val["ts"].s).alias("ts"),
         *[val[k].s.alias(k) for k in ("level", "service", "logger", "msg")],
-        F.when(msg.isNotNull(), F.coalesce(F.try_element_at(kind, msg), F.lit("other"))).alias("kind"),
+        F.coalesce(F.try_element_at(kind, msg), F.lit("other")).alias("kind"),
         topic.alias("topic"),
         F.coalesce(_num(val["kafka_partition"], "int"), _num(val["partition"], "int")).alias("partition"),
         F.coalesce(_num(val["kafka_offset"], "bigint"), _num(val["offset"], "bigint")).alias("offset"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..operators import lifecycle as L
+from ..operators.ordering import with_previous
 from ..session import utc
 from ..sources.tables import read_table
 from . import lifecycle as P
@@ -65,9 +66,8 @@ def expiry_cohorts(spark: SparkSession, base: str) -> DataFrame:
 def plan_changes(spark: SparkSession, base: str) -> DataFrame:
     """Upgrades and downgrades between consecutive applied plan-carrying events of a subscription."""
     ev = P.applied(spark, base, ("new_subscription", "renewal", "expiry"))
-    w = Window.partitionBy("subscription_id").orderBy("seq")
     tiers = F.create_map(F.lit("basic"), F.lit(0), F.lit("premium"), F.lit(1), F.lit("enterprise"), F.lit(2))
-    ev = ev.withColumn("from_plan", F.lag("plan").over(w))
+    ev = with_previous(ev.select("subscription_id", "seq", "event_id", "occurred_at", "plan"), ["subscription_id"], ["seq"], {"plan": "from_plan"})
     changed = ev.filter(F.col("from_plan").isNotNull() & (F.col("from_plan") != F.col("plan")))
     up = F.try_element_at(tiers, F.col("plan")) > F.try_element_at(tiers, F.col("from_plan"))
     return changed.select("subscription_id", "event_id", "occurred_at", "from_plan", F.col("plan").alias("to_plan"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import constants as C
+from ..operators.ordering import global_rank
 from ..session import output_dir, utc
 from ..sources import schemas as S
 from ..sources.tables import read_table, read_version, write_version
@@ -52,9 +53,9 @@ def subscription_detail(spark: SparkSession, base: str, ids: list[str] | None =
 def subscription_history(spark: SparkSession, base: str) -> DataFrame:
     """Every history row numbered per subscription, newest first."""
     h = _t(spark, base, "lifecycle_events")
-    w = Window.partitionBy("subscription_id").orderBy(F.desc("created_at"), F.desc("id"))
-    return h.select("subscription_id", F.row_number().over(w).cast("bigint").alias("rn"), "id", "event_type",
-                    "previous_status", "new_status", "performed_by", "notes", "created_at")
+    h = h.select("subscription_id", "id", "event_type", "previous_status", "new_status", "performed_by", "notes", "created_at")
+    ranked = global_rank(h, ["subscription_id"], [F.desc("created_at"), F.desc("id")], "rn")
+    return ranked.select("subscription_id", "rn", *h.columns[1:])
 
 
 def subscription_list(spark: SparkSession, base: str, status: str | None = "active", plan: str | None = None,

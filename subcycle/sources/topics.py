@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions import constants as C
 from . import schemas
@@ -27,16 +26,17 @@ def topic_source(spark: SparkSession, base: str) -> DataFrame:
     return spread(only_event_topics(read_table(spark, base, "messages")).select(*MESSAGE_COLUMNS))
 
 
+SMALL_INPUT = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer tasks than the cluster has cores before CPU-heavy parsing.
+    """Spread a small input over the cluster's cores before CPU-heavy parsing.
 
-    A large input arrives as many file splits and is left as it is; a small one held in a single
-    Parquet row group would otherwise be decoded by one task.
+    An input of a few file splits, such as one Parquet row group, would keep most cores idle. It is at most `SMALL_INPUT`
+    splits, so that little is ever moved; a larger input is read as its files are laid out.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < min(cores, SMALL_INPUT) else df
 
 
 def kafka_source(spark: SparkSession, bootstrap: str, topics=C.EVENT_TOPICS, stream: bool = True,
@@ -71,12 +71,6 @@ def write_topics(messages: DataFrame, folder: str) -> None:
      .write.mode("overwrite").partitionBy("topic").parquet(folder))
 
 
-def number_offsets(messages: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Offsets from 0 within each (topic, partition), in the given order."""
-    w = Window.partitionBy("topic", "partition").orderBy(*order_cols)
-    return messages.withColumn("offset", (F.row_number().over(w) - 1).cast("bigint"))
-
-
 def read_topics(spark: SparkSession, folder: str, topics=None) -> DataFrame:
     """Read topic folders back with the message schema; `topics` prunes to those partitions."""
     df = spark.read.schema(schemas.MESSAGE).parquet(folder)

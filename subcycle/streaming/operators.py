@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions import constants as C
 from ..operators import events as E
@@ -17,7 +17,6 @@ from ..plans.lifecycle import received, valid_events
 from ..sources.topics import only_event_topics
 from .buckets import Buckets
 
-DEDUP_WATERMARK = "2 days"
 KEPT_EVENTS = "idempotency_key string, event_id string, subscription_id string, occurred_at timestamp"
 
 
@@ -47,61 +46,66 @@ class StreamDedup:
 LIFECYCLE_OUTPUT = ("topic string, partition int, offset bigint, subscription_id string, event_id string, "
                     "event_type string, occurred_at timestamp, outcome string, status_before string, "
                     "status_after string")
-LIFECYCLE_STATE = "status string, known boolean, last_applied timestamp, keys string"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _lifecycle_step(key, batches, state):
-    """Fold one subscription's new events onto its held status; events older than the last applied are late.
+class _Lifecycle(StatefulProcessor):
+    """Applies one subscription's new events to its held status; events older than the last applied are late.
 
-    The keys of all applied events are remembered, since a newer event may repeat an old key.
+    Positions and applied keys are entries of maps in the state store, so a batch reads and writes only those of its own events.
     """
-    sub = key[0]
-    frames = list(batches)
-    events = pd.concat(frames, ignore_index=True).sort_values(
-        ["occurred_at", "event_id", "topic", "partition", "offset"], kind="mergesort")
-    if state.exists:
-        status, known, last, keys_text = state.get
-        keys = {} if not keys_text else dict.fromkeys(json.loads(keys_text))
-    else:
-        status = events["start_status"].iloc[0]
-        status = None if pd.isna(status) else status
-        last, keys = None, {}
-    out = []
-    for e in events.itertuples(index=False):
-        before = status
-        ts = pd.Timestamp(e.occurred_at)
-        if last is not None and ts < pd.Timestamp(last):
-            outcome = "late"
-        elif e.idempotency_key is not None and e.idempotency_key in keys:
-            outcome = "duplicate"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.now = handle.getValueState("now", "status string, last timestamp")
+        self.keys = handle.getMapState("keys", "key string", "applied boolean")
+        self.positions = handle.getMapState("positions", "topic string, partition int, offset long", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True).sort_values(["occurred_at", "event_id", "topic", "partition", "offset"], kind="mergesort")
+        if self.now.exists():
+            status, last = self.now.get()
         else:
-            after = C.TRANSITIONS.get((status, e.event_type))
-            if after is None:
-                outcome = "rejected"
+            status, last = events["start_status"].iloc[0], None
+        status = None if pd.isna(status) else status
+        out = []
+        for e in events.itertuples(index=False):
+            place = (e.topic, int(e.partition), int(e.offset))
+            if self.positions.containsKey(place):
+                continue
+            self.positions.updateValue(place, (True,))
+            before, at = status, e.occurred_at.to_pydatetime()
+            keyed = e.idempotency_key is not None
+            if last is not None and at < last:
+                outcome = "late"
+            elif keyed and self.keys.containsKey((e.idempotency_key,)):
+                outcome = "duplicate"
+            elif (status, e.event_type) in C.TRANSITIONS:
+                outcome, status, last = "applied", C.TRANSITIONS[status, e.event_type], at
+                if keyed:
+                    self.keys.updateValue((e.idempotency_key,), (True,))
             else:
-                outcome, status, last = "applied", after, ts
-                if e.idempotency_key is not None:
-                    keys[e.idempotency_key] = None
-        out.append((e.topic, e.partition, e.offset, sub, e.event_id, e.event_type, e.occurred_at, outcome, before,
-                    status))
-    state.update((status, True, None if last is None else pd.Timestamp(last).to_pydatetime(),
-                  json.dumps(list(keys))))
-    yield pd.DataFrame(out, columns=["topic", "partition", "offset", "subscription_id", "event_id", "event_type",
-                                     "occurred_at", "outcome", "status_before", "status_after"])
+                outcome = "rejected"
+            out.append((*place, key[0], e.event_id, e.event_type, e.occurred_at, outcome, before, status))
+        self.now.update((status, last))
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in LIFECYCLE_OUTPUT.split(", ")])
+
+    def close(self) -> None:
+        pass
 
 
 def lifecycle_stream(messages: DataFrame, subscriptions: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Per-event outcomes of a message stream with each subscription's status held in state."""
+    """The outcome of each event of a message stream at its arrival, with every subscription's status held in state.
+
+    A position sent again gives no row, however late. Needs the RocksDB state store, which this sets for the session.
+    """
+    messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     parsed = E.decode_validated(only_event_topics(messages), as_of)
-    rows = E.wide(parsed, "valid").select(*E.POSITION, "timestamp", "subscription_id", "event_id", "event_type",
-                                          "occurred_at", "idempotency_key", "valid")
+    rows = E.wide(parsed, "valid").select(*E.POSITION, "subscription_id", "event_id", "event_type", "occurred_at", "idempotency_key", "valid")
     kept = keep_where(rows, "valid")
-    kept = (kept.withWatermark("timestamp", DEDUP_WATERMARK)
-            .dropDuplicatesWithinWatermark(list(E.POSITION)))
     start = subscriptions.select(F.col("id").alias("_sid"), F.col("status").alias("start_status"))
     joined = kept.join(start, kept["subscription_id"] == start["_sid"], "left").drop("_sid")
-    return joined.groupBy("subscription_id").applyInPandasWithState(
-        _lifecycle_step, LIFECYCLE_OUTPUT, LIFECYCLE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return joined.groupBy("subscription_id").transformWithStateInPandas(
+        statefulProcessor=_Lifecycle(), outputStructType=LIFECYCLE_OUTPUT, outputMode="Append", timeMode="None")
 
 
 def run_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> None:

@@ -10,7 +10,7 @@ from subcycle.sources.topics import stream_source
 from subcycle.streaming import windows
 from subcycle.streaming.buckets import Buckets
 from subcycle.streaming.ingest import ingest_stream_from_folder
-from subcycle.streaming.operators import StreamDedup
+from subcycle.streaming.operators import LIFECYCLE_OUTPUT, StreamDedup, lifecycle_stream, read_sink, run_to_folder
 
 T0 = datetime(2025, 1, 20, tzinfo=timezone.utc)
 SUB_B = "bbbbbbbb-bbbb-bbbb-bbbb-bbbbbbbbbbbb"
@@ -112,3 +112,14 @@ def test_buckets_of_many_folders_are_written_anew(spark, tmp_path):
         table.add_new(spark.createDataFrame([(i, "new"), (0, "again"), (i + 1, "next")], "k int, v string"), f"{i:03d}")
     assert max(map(len, table.folders().values())) <= 17
     assert sorted(map(tuple, table.read().collect())) == [(0, "again"), *((i, "next") for i in range(1, 19))]
+
+
+def test_low_latency_outcomes_survive_a_restart(spark, base, tmp_path):
+    stored = spark.createDataFrame([], lifecycle.S.SUBSCRIPTIONS)
+    for i, rows in enumerate(base[1]):
+        spark.createDataFrame(rows, lifecycle.S.MESSAGE).write.parquet(f"{tmp_path}/in/{i}")
+        run_to_folder(lifecycle_stream(stream_source(spark, f"{tmp_path}/in/*"), stored), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = read_sink(spark, f"{tmp_path}/out", LIFECYCLE_OUTPUT).orderBy("offset").collect()
+    assert [(r["event_id"], r["outcome"], r["status_after"]) for r in found] == [
+        ("e-1", "applied", "active"), ("e-2", "applied", "active"), ("e-3", "applied", "active"), ("e-4", "late", "active"),
+        ("e-2", "duplicate", "active"), ("e-5", "applied", "expired")]
