@@ -59,12 +59,20 @@ def subscription_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def subscription_list(spark: SparkSession, base: str, status: str | None = "active", plan: str | None = None,
-                      customer_id: str | None = None, page_size: int = 50, page: int = 1) -> DataFrame:
-    """One page of the filtered list, newest first; top-k per task, so deep scans never sort everything."""
+                      customer_id: str | None = None, page_size: int = 50, page: int = 1,
+                      after: tuple[datetime, str] | None = None) -> DataFrame:
+    """One page of the filtered list, newest first; top-k per task, so deep scans never sort everything.
+
+    A page by number costs more the later it is. To read on at the same cost, pass the last row's `created_at` and `id` as
+    `after`; `position` then counts from there.
+    """
     s = _t(spark, base, "subscriptions")
     for col, val in (("status", status), ("plan", plan), ("customer_id", customer_id)):
         if val is not None:
             s = s.filter(F.col(col) == val)
+    if after is not None:
+        at, last = F.lit(after[0]).cast("timestamp"), F.lit(after[1])
+        s = s.filter((F.col("created_at") < at) | ((F.col("created_at") == at) & (F.col("id") > last)))
     start = (page - 1) * page_size
     top = s.orderBy(F.desc("created_at"), F.asc("id")).limit(start + page_size)
     w = Window.orderBy(F.desc("created_at"), F.asc("id"))
