@@ -73,8 +73,6 @@ TRANSITIONS = {
 # Renewal attempts after which a failing subscription is swept to expiry.
 MAX_RENEWAL_ATTEMPTS = 3
 
-# Largest absolute amount a NUMERIC(10,2) column holds.
-MAX_AMOUNT = "99999999.99"
 
 # Default clock for runs that do not pass one: the end of the event window.
 DEFAULT_AS_OF = datetime(2025, 4, 1, tzinfo=timezone.utc)

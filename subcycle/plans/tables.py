@@ -191,7 +191,6 @@ def check_unique(spark: SparkSession, base: str) -> DataFrame:
     return _union(parts)
 
 
-EMAIL = r"\A[^@\s]+@[^@\s]*\.[^@\s]*\z"
 
 
 def check_business_rules(spark: SparkSession, base: str) -> DataFrame:
