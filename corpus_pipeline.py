@@ -26,7 +26,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return templates.drop_contaminated(docs, "doc_id", "text", queries.table(spark, sf_dir, "benchmark"), "item_id", "text")
+    return templates.drop_contaminated(docs, "text", queries.table(spark, sf_dir, "benchmark"), "item_id", "text")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .components import connected_components
+from .rows import numbered, without
 
 HASHES_AT_ONCE = 1 << 16
 SEED = 42
@@ -122,8 +123,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words:
                          ) -> DataFrame:
     """`docs` with one row of each group of near duplicates: the one with the smallest id.
 
-    Rows with a null id are kept, since no group can name them; of rows that repeat a kept id, all stay.
+    Rows are told apart by their place, not their id. So a group whose ids are all null keeps one row too, of a repeated
+    row one stays, and a text that shares its id with a copy of another text is kept.
     """
-    groups = near_duplicate_groups(docs, id_col, text, shingle_words, max_bits)
-    copies = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    return docs.join(stored(copies, "copies"), id_col, "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    # Sorts by id, null last, and then by row.
+    key = F.struct(F.col("doc")[id_col].isNull().alias("none"), F.col("doc")[id_col].alias("id"), "row")
+    groups = near_duplicate_groups(rows.select(key.alias("key"), F.col("doc")[text].alias("text")), "key", "text", shingle_words, max_bits)
+    return without(rows, groups.where(F.col("component_id") != F.col("key")).select("key.row"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
+from .rows import numbered, without
 from .words import window_hashes
 
 UNITS = frozenset((
@@ -241,8 +242,9 @@ def find_benchmark_items(docs: DataFrame, id_col: str, text: str, items: DataFra
         .agg(F.max("_found.share").alias("share"), F.bool_or("_found.verbatim").alias("verbatim"))
 
 
-def drop_contaminated(docs: DataFrame, id_col: str, text: str, items: DataFrame, item_id: str, item_text: str,
+def drop_contaminated(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_text: str,
                       **options) -> DataFrame:
-    """`docs` without the documents that hold a benchmark item; rows with a null id are kept."""
-    found = find_benchmark_items(docs, id_col, text, items, item_id, item_text, **options)
-    return docs.join(stored(found.select(id_col).distinct(), "contaminated"), id_col, "left_anti").select(docs.columns)
+    """`docs` without the rows whose text holds a benchmark item, whatever their id; a null id is no exception."""
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc")[text].alias("text"))
+    return without(rows, find_benchmark_items(texts, "row", "text", items, item_id, item_text, **options).select("row").distinct())

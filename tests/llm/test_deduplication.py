@@ -77,11 +77,19 @@ def test_groups_of_odd_documents(docs, rows):
 def test_one_document_of_each_group_stays(docs, nothing):
     kept = simhash.drop_near_duplicates(docs, "doc_id", "text")
     ids = [r["doc_id"] for r in kept.collect()]
-    assert kept.columns == docs.columns and 0 in ids and None in ids and not set(range(20, 26)) & set(ids)
-    assert ids.count(5) == 2  # a repeated row is in the group under one id
+    assert kept.columns == docs.columns and 0 in ids and None not in ids and not set(range(20, 26)) & set(ids)
+    assert ids.count(5) == 1  # a repeated row is a copy of itself
     assert simhash.drop_near_duplicates(nothing, "doc_id", "text").count() == 0
 
 
+def test_copies_are_dropped_by_row_and_not_by_id(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(str(rng.randrange(10**6)) for _ in range(40)) for _ in range(3))
+    table = spark.createDataFrame([(1, a), (2, a), (2, b), (None, c), (None, c), (None, a)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(table, "doc_id", "text").collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} == {(1, a), (2, b), (None, c)}
+
+
 def without_repeats(rows, length):
     """For each row the words that stay, by comparing all windows as tuples."""
     first, out = {}, []

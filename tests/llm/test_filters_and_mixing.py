@@ -65,8 +65,9 @@ def test_questions_are_found_with_other_numbers_names_and_units(spark):
     bench = spark.createDataFrame(items, "item long, question string")
     found = templates.find_benchmark_items(table, "doc_id", "text", bench, "item", "question").collect()
     assert {(r["doc_id"], r["item"]): r["verbatim"] for r in found} == {(10, 1): True, (11, 1): False}
-    left = templates.drop_contaminated(table, "doc_id", "text", bench, "item", "question")
-    assert {r["doc_id"] for r in left.collect()} == {12, 13, 14, 15, None} and left.columns == table.columns
+    left = templates.drop_contaminated(table, "text", bench, "item", "question")
+    # Both texts with id 10 are judged on their own, and so is the one without an id.
+    assert sorted(r["doc_id"] for r in left.collect()) == [10, 12, 13, 14, 15] and left.columns == table.columns
     assert templates.find_benchmark_items(table.where("false"), "doc_id", "text", bench, "item", "question").count() == 0
     assert templates.find_benchmark_items(table, "doc_id", "text", bench.where("false"), "item", "question").count() == 0
 
