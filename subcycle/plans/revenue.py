@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators import lifecycle as L
 from ..operators.ordering import with_previous
@@ -108,8 +109,8 @@ def mrr_movement(spark: SparkSession, base: str) -> DataFrame:
 def active_subscribers_daily(spark: SparkSession, base: str) -> DataFrame:
     """Active subscriptions, customers and MRR at the end of each day of the window.
 
-    Each subscription's states become intervals between applied events; an active interval expands to
-    the days whose closing midnight it covers, so the work per subscription is bounded by the window.
+    Each active interval adds a mark on its first day and takes it back after its last one. Running sums of the marks give the
+    counts, so nothing grows with the length of an interval. A customer counts while the sum of its own marks is above zero.
     """
     g = P.replay(spark, base, keep_unmatched=True).filter("has_row")
     applied = F.filter(F.col("z"), lambda x: x["o"]["outcome"] == "applied")
@@ -118,27 +119,36 @@ def active_subscribers_daily(spark: SparkSession, base: str) -> DataFrame:
     later = F.transform(applied, lambda x: F.struct(x["e"]["occurred_at"].alias("start"),
                                                     x["o"]["status_after"].alias("status"),
                                                     x["o"]["amount_after"].alias("amount")))
-    states = g.select(F.col("snapshot.customer_id").alias("customer_id"),
-                      F.concat(initial, later).alias("states"))
-    st = states.select("customer_id", F.posexplode("states").alias("i", "s"), F.size("states").alias("n"),
-                       "states")
-    nxt = F.when(F.col("i") + 1 < F.col("n"), F.element_at("states", F.col("i") + 2)["start"])
-    first = F.greatest(F.coalesce(F.to_date(F.col("s.start")), F.lit(WINDOW_START)), F.lit(WINDOW_START))
-    last = F.least(F.coalesce(F.date_sub(F.to_date(nxt), 1), F.lit(WINDOW_END)), F.lit(WINDOW_END))
-    active = st.filter(F.col("s.status") == "active").select(
-        "customer_id", F.col("s.amount").alias("amount"), first.alias("d0"), last.alias("d1"))
-    days = active.filter(F.col("d0") <= F.col("d1")).select(
-        "customer_id", "amount", F.explode(F.sequence("d0", "d1")).alias("day"))
-    per_day = days.groupBy("day").agg(F.count("*").alias("active_subscriptions"),
-                                      F.sum("amount").alias("mrr_usd"))
-    customers = days.select("day", "customer_id").distinct().groupBy("day").agg(
-        F.count("customer_id").alias("active_customers"))
+    states = g.select(F.col("snapshot.customer_id").alias("customer_id"), F.concat(initial, later).alias("states"))
+    spans = states.select("customer_id", F.inline(F.transform("states", lambda s, i: F.struct(
+        s["status"].alias("status"), s["amount"].alias("amount"), F.to_date(s["start"]).alias("first"),
+        F.to_date(F.get(F.col("states"), i + 1)["start"]).alias("next")))))
+    return daily_totals(spark, spans.where("status = 'active'"))
+
+
+def daily_totals(spark: SparkSession, spans: DataFrame) -> DataFrame:
+    """Subscriptions, customers and revenue on each day of the window from active spans `customer_id, amount, first, next`.
+
+    A span lasts from the day `first` to the day before `next`; null leaves that end open. A null customer isn't counted.
+    """
+    after = WINDOW_END + timedelta(days=1)
+    first = F.greatest(F.col("first"), F.lit(WINDOW_START))
+    end = F.least(F.col("next"), F.lit(after))
+    marks = spans.select("customer_id", "amount", first.alias("first"), end.alias("end")).where("first < end").select(
+        "customer_id", F.inline(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("n"), F.col("amount").alias("usd")),
+                                        F.struct(F.col("end").alias("day"), F.lit(-1).alias("n"), (-F.col("amount")).alias("usd")))))
+    # At most one row per customer and day of the window from here on.
+    held = marks.groupBy("customer_id", "day").agg(F.sum("n").alias("n"), F.sum("usd").alias("usd")) \
+        .withColumn("now", F.sum("n").over(Window.partitionBy("customer_id").orderBy("day")))
+    joined = (F.col("now") > 0).cast("int") - (F.col("now") > F.col("n")).cast("int")
+    changes = held.groupBy("day").agg(F.sum("n").alias("n"), F.sum("usd").alias("usd"),
+                                      F.sum(F.when(F.col("customer_id").isNotNull(), joined)).alias("customers"))
     calendar = spark.createDataFrame([(WINDOW_START + timedelta(days=i),)
                                       for i in range((WINDOW_END - WINDOW_START).days + 1)], "day date")
-    out = calendar.join(per_day, "day", "left").join(customers, "day", "left")
-    return out.select("day", F.coalesce("active_subscriptions", F.lit(0)).alias("active_subscriptions"),
-                      F.coalesce("active_customers", F.lit(0)).alias("active_customers"),
-                      F.coalesce("mrr_usd", F.lit(0)).cast("decimal(20,2)").alias("mrr_usd"))
+    total = lambda c: F.coalesce(F.sum(c).over(Window.orderBy("day")), F.lit(0))
+    return calendar.join(changes, "day", "left").select(
+        "day", total("n").alias("active_subscriptions"), total("customers").alias("active_customers"),
+        total("usd").cast("decimal(20,2)").alias("mrr_usd"))
 
 
 def active_customers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
