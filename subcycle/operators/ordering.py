@@ -4,10 +4,14 @@
 (group, order), so a large group is split across many tasks, and stored with each row's task and place. Their
 counts per (task, group) then give every task its starting offset. Both are read from the stored rows: computed
 anew, the range boundaries could differ, and rows would be lost or numbered twice.
+
+`exact_percentiles` needs no order: it counts values in ever finer bins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -66,30 +70,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_k_{c}" for c in cols])
 
 
-def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: dict[str, float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, ps: dict[str, float], bins: int = 4096) -> DataFrame:
     """Continuous percentiles per group: linear interpolation at position (n-1)p of the sorted values.
 
-    Built on `global_rank`, so no group's values are gathered in one task; NULL values are ignored.
+    Found by narrowing histograms: the values are counted in `bins` bins, and the bin that holds the wanted place is counted
+    again in finer ones, until it holds a single value. Only counts are shuffled. Each pass, mostly two to four, reads `df`
+    again, so store it if it is costly to compute. NULL values are ignored.
     """
-    vals = df.select(*group_cols, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    ranked = global_rank(vals, group_cols, ["_x"], "_r")
-    counts = vals.groupBy(*group_cols).agg(F.count("*").alias("_cnt"))
-    need = join_null_safe(ranked, counts, group_cols)
-    picks = []
-    for alias, p in ps.items():
-        pos = (F.col("_cnt") - 1) * F.lit(p)
-        lo = F.floor(pos) + 1
-        picks += [F.when(F.col("_r") == lo, F.col("_x")).alias(f"_lo_{alias}"),
-                  F.when(F.col("_r") == lo + 1, F.col("_x")).alias(f"_hi_{alias}"),
-                  (pos - F.floor(pos)).alias(f"_fr_{alias}")]
-    sel = need.select(*group_cols, *picks)
-    aggs = []
-    for alias in ps:
-        aggs += [F.max(f"_lo_{alias}").alias(f"_lo_{alias}"), F.max(f"_hi_{alias}").alias(f"_hi_{alias}"),
-                 F.max(f"_fr_{alias}").alias(f"_fr_{alias}")]
-    agg = sel.groupBy(*group_cols).agg(*aggs)
+    values = df.select(*group_cols, F.col(value).cast("double").alias("_x")).where("_x is not null")
+    spans = values.groupBy(*group_cols).agg(F.count("*").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    wanted = []
+    for name, p in ps.items():
+        place = (F.col("_n") - 1) * F.lit(float(p))
+        share = place - F.floor(place)
+        wanted += [F.struct(F.lit(name).alias("name"), F.lit(up).alias("up"), share.alias("share"),
+                            F.least(F.floor(place) + up, F.col("_n") - 1).alias("at")) for up in (0, 1)]
+    # Each span of values knows the places wanted in it, counted from its smallest value.
+    spans = spans.select(*group_cols, "_lo", "_hi", F.array(*wanted).alias("_wanted"))
+    found = []
+    while True:
+        spans = stored(spans, "percentile-spans")
+        found.append(spans.where("_lo = _hi"))
+        wide = spans.where("_lo < _hi")
+        if wide.isEmpty():
+            break
+        spans = _narrowed(values, wide, group_cols, bins)
+    ends = reduce(DataFrame.union, found).select(*group_cols, F.col("_lo").alias("_x"), F.inline("_wanted"))
+    pick = lambda name, up, c: F.max(F.when((F.col("name") == name) & (F.col("up") == up), F.col(c)))
     out = []
-    for alias in ps:
-        lo, hi, fr = F.col(f"_lo_{alias}"), F.col(f"_hi_{alias}"), F.col(f"_fr_{alias}")
-        out.append(F.when(hi.isNull() | (fr == 0), lo).otherwise(lo + (hi - lo) * fr).alias(alias))
-    return agg.select(*group_cols, *out)
+    for name in ps:
+        low, high = pick(name, 0, "_x"), pick(name, 1, "_x")
+        out.append((low + (high - low) * pick(name, 0, "share")).alias(name))
+    return ends.groupBy(*group_cols).agg(*out)
+
+
+def _narrowed(values: DataFrame, spans: DataFrame, group_cols: list[str], bins: int) -> DataFrame:
+    """For each place wanted in `spans` the smallest and largest value of the bin that holds it."""
+    x, lo, hi = F.col("_x"), F.col("_lo"), F.col("_hi")
+    # The largest value has a bin of its own, so every span is split, however small or large its numbers are.
+    at = F.when(x == hi, bins).otherwise(F.least(F.floor((x - lo) / (hi - lo) * bins), F.lit(bins - 1))).alias("_bin")
+    counted = join_null_safe(values, spans, group_cols).where(x.between(lo, hi)) \
+        .groupBy(*group_cols, "_wanted", at).agg(F.count("*").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    earlier = Window.partitionBy(*group_cols, "_wanted").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    here = F.filter("_wanted", lambda w: (w["at"] >= F.col("_before")) & (w["at"] < F.col("_before") + F.col("_n")))
+    return counted.select(*group_cols, "_lo", "_hi", F.transform(here, lambda w: w.withField("at", w["at"] - F.col("_before")))
+                          .alias("_wanted")).where(F.size("_wanted") > 0)

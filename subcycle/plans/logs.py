@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonv as J
 from ..operators.ordering import exact_percentiles, join_null_safe, keep_where
-from ..session import utc
+from ..session import stored, utc
 from ..sources.tables import read_table
 from ..sources.topics import spread
 from .messages import _light_parse, _messages
@@ -86,7 +86,7 @@ def _latency_input(spark: SparkSession, base: str) -> DataFrame:
 
 def latency_sla(spark: SparkSession, base: str) -> DataFrame:
     """Latency histogram, exact median and p99 and failures per service and event type."""
-    rows = _latency_input(spark, base).select("service", "event_type", "kind", "duration_ms").cache()
+    rows = stored(_latency_input(spark, base).select("service", "event_type", "kind", "duration_ms"), "latencies")
     d = F.col("duration_ms")
     edges = (0,) + LATENCY_BUCKETS
     buckets = [F.count_if((d >= lo) & (d < hi)) for lo, hi in zip(edges, LATENCY_BUCKETS)]

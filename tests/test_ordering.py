@@ -50,6 +50,17 @@ def test_exact_percentiles_match_linear_interpolation(spark):
         assert np.allclose(got[g], want)
 
 
+def test_percentiles_of_close_and_far_values(spark):
+    """Few bins, and values that differ in the last bit, by many magnitudes or not at all."""
+    rows = [("near", np.nextafter(1.0, 2.0)), ("near", 1.0), ("near", 1.0), ("near", np.nextafter(1.0, 0.0))]
+    rows += [("far", v) for v in (-1e300, -5.0, 0.0, 1e-300, 2e-300, 3.0, 1e300)] + [("same", 4.0)] * 9 + [("none", None)]
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double").repartition(3)
+    got = {r["g"]: (r["low"], r["mid"], r["top"]) for r in
+           exact_percentiles(df, ["g"], "v", {"low": 0.0, "mid": 0.5, "top": 1.0}, bins=3).collect()}
+    assert got == {"near": (np.nextafter(1.0, 0.0), 1.0, np.nextafter(1.0, 2.0)), "far": (-1e300, 1e-300, 1e300),
+                   "same": (4.0, 4.0, 4.0)}
+
+
 def test_keep_where_keeps_flagged_rows(spark):
     df = spark.range(10).withColumn("keep", F.col("id") % 3 == 0)
     assert sorted(r["id"] for r in keep_where(df, "keep").collect()) == [0, 3, 6, 9]
