@@ -5,12 +5,14 @@ status depends only on the status it starts from, so full segments are folded fr
 chaining those short results gives each segment's real start, and all segments are then folded in parallel.
 
 An idempotency key that occurs in several segments is a duplicate only if an earlier segment applied it. That is
-first assumed, then compared with the outcomes, and the fold is repeated until both agree. Outcomes depend only on
-earlier events, so there is one such result, and every round settles at least one more segment.
+first assumed, then compared with the outcomes, and the fold is repeated for the subscriptions in which they differ. Outcomes
+depend only on earlier events, so there is one such result, and every round settles at least one more segment.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +37,20 @@ def replay_segments(events: DataFrame, subscriptions: DataFrame | None = None, l
     spread = keyed.groupBy(SUB, "idempotency_key").agg(F.min("_segment").alias("_first"), F.max("_segment").alias("_last"))
     repeats = stored(keyed.join(spread.where("_first < _last"), [SUB, "idempotency_key"]), "replay-repeats")
     taken = repeats.where("_segment > _first").select(SUB, "seq")
+    unsettled, settled = ranked, []
     while True:
-        flagged = ranked.join(taken.withColumn("in_ledger", F.lit(True)), [SUB, "seq"], "left") \
+        flagged = unsettled.join(taken.withColumn("in_ledger", F.lit(True)), [SUB, "seq"], "left") \
             .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
         rows = stored(_fold(flagged, begin, length), "replay-outcomes")
         applied = (repeats.join(rows.where("outcome = 'applied'").select(SUB, "seq"), [SUB, "seq"], "left_semi")
                    .groupBy(SUB, "idempotency_key").agg(F.min("_segment").alias("_applied")))
         found = stored(repeats.join(applied, [SUB, "idempotency_key"]).where("_segment > _applied").select(SUB, "seq"),
                        "replay-taken")
-        if taken.exceptAll(found).isEmpty() and found.exceptAll(taken).isEmpty():
-            return rows
-        taken = found
+        changed = stored(taken.exceptAll(found).union(found.exceptAll(taken)).select(SUB).distinct(), "replay-changed")
+        if changed.isEmpty():
+            return reduce(DataFrame.unionByName, settled, rows)
+        settled.append(rows.join(changed, SUB, "left_anti"))
+        unsettled, taken = (df.join(changed, SUB, "left_semi") for df in (ranked, found))
 
 
 def _fold(events: DataFrame, begin: DataFrame | None, length: int) -> DataFrame:
