@@ -1,8 +1,9 @@
 """Removing passages that an earlier document already holds, word for word.
 
 A window is a run of `length` consecutive words. Every window of every document is compared with those of all
-others through its hash. Instead of a row per window, tasks pack the hashes of many documents by shard, so that a
-shard is one bounded set of arrays. It answers with one bit per window, packed again by groups of documents.
+others through two hashes: one picks the shard in which it is compared, the other is what the shard compares. Instead
+of a row per window, tasks pack the hashes of many documents by shard, so that a shard is one bounded set of arrays.
+It answers with one bit per window, packed again by groups of documents.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import split_words, window_hashes, word_hashes
+from .words import MULTIPLIER, split_words, window_hashes, word_hashes
 
 WINDOWS_PER_SHARD = 2_000_000
 WORDS_AT_ONCE = 1_000_000
@@ -24,25 +25,36 @@ DOCUMENTS_PER_GROUP = 20_000
 SAMPLED_DOCUMENTS = 20_000
 COMMON_SHARE = 0.001
 PACKED = "shard int, common boolean, ids binary, keys binary, counts binary, hashes binary"
-# For a group of documents: ids, text keys, and the bytes of bits for each. In group -1 stand the common windows:
+# For a group of documents: ids, row keys, and the bytes of bits for each. In group -1 stand the common windows:
 # the smallest ids that have them, and their hashes as keys.
 ANSWERS = "bucket int, shard int, ids binary, keys binary, sizes binary, bits binary"
 BY_DOCUMENT = "id long, key long, answers binary"
 
 
-def _windows(texts: list, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The window hashes of all texts in a row, and how many each text has."""
+def _places(words: np.ndarray, length: int) -> np.ndarray:
+    """A second hash of each window of word hashes, which doesn't follow from its first one."""
+    return window_hashes((words ^ (words >> np.uint64(29))) * MULTIPLIER, length)
+
+
+def _windows(texts: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both hashes of the windows of all texts in a row, and how many windows each text has."""
     words = [split_words(t) for t in texts]
     sizes = np.array([len(w) for w in words], np.int64)
-    hashes = window_hashes(word_hashes([w for ws in words for w in ws]), length)
+    of_words = word_hashes([w for ws in words for w in ws])
+    hashes, places = window_hashes(of_words, length), _places(of_words, length)
     counts = np.maximum(sizes - length + 1, 0)
     starts = np.cumsum(sizes) - sizes
     inside = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    return hashes[inside], counts
+    return hashes[inside], places[inside], counts
 
 
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(24)) % np.uint64(shards)).astype(np.int32)
+def _by_shard(places: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the numbers of its windows in ascending order."""
+    shard_of = (places % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard_of, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1):
+        if len(own):
+            yield int(shard_of[own[0]]), own
 
 
 def _is_in(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -73,28 +85,22 @@ def _common_windows(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def _pack(length: int, shards: int, common: np.ndarray):
-    """Documents to packed windows: for each shard the ids, text keys, window counts and hashes."""
+    """Documents to packed windows: for each shard the ids, row keys, window counts and hashes."""
 
     def packed(ids: np.ndarray, keys: np.ndarray, texts: list) -> Iterator[tuple]:
-        hashes, counts = _windows(texts, length)
+        hashes, places, counts = _windows(texts, length)
         owner = np.repeat(np.arange(len(ids)), counts)
         often = _is_in(hashes, common)
         # A common window goes to its shard once, with the smallest id of this batch that has it.
         order = np.lexsort((ids[owner[often]], hashes[often]))
         seen, first = np.unique(hashes[often][order], return_index=True)
         smallest = ids[owner[often]][order][first] if len(seen) else np.zeros(0, np.int64)
+        for s, own in _by_shard(places[often][order][first], shards):
+            yield s, True, smallest[own].tobytes(), b"", b"", seen[own].tobytes()
         hashes, owner = hashes[~often], owner[~often]
-        for is_common, shard_of in ((True, _shard_of(seen, shards)), (False, _shard_of(hashes, shards))):
-            order = np.argsort(shard_of, kind="stable")
-            ends = np.searchsorted(shard_of[order], np.arange(shards + 1))
-            for s in range(shards):
-                own = order[ends[s]:ends[s + 1]]
-                if len(own) and is_common:
-                    yield s, True, smallest[own].tobytes(), b"", b"", seen[own].tobytes()
-                elif len(own):
-                    docs, n = np.unique(owner[own], return_counts=True)
-                    yield s, False, ids[docs].tobytes(), keys[docs].tobytes(), n.astype(np.int32).tobytes(), \
-                        hashes[own].tobytes()
+        for s, own in _by_shard(places[~often], shards):
+            docs, n = np.unique(owner[own], return_counts=True)
+            yield s, False, ids[docs].tobytes(), keys[docs].tobytes(), n.astype(np.int32).tobytes(), hashes[own].tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [c.split()[0] for c in PACKED.split(", ")]
@@ -152,15 +158,16 @@ def _remove(text: str | None, doc_id: int, answers: bytes, length: int, shards:
     words = split_words(text)
     if not answers and not len(common) or len(words) < length:
         return b" ".join(words).decode(), len(words), 0
-    hashes, _ = _windows([text], length)
+    hashes, places, _ = _windows([text], length)
     often = _is_in(hashes, common)
     taken = np.zeros(len(hashes), bool)
     taken[often] = owners[np.searchsorted(common, hashes[often])] < doc_id
-    shard_of = np.where(often, -1, _shard_of(hashes, shards))
+    rest = np.flatnonzero(~often)
+    windows_of = {s: rest[own] for s, own in _by_shard(places[rest], shards)} if answers else {}
     at = 0
     while at < len(answers):
         shard, size = struct.unpack_from("<ii", answers, at)
-        own = np.flatnonzero(shard_of == shard)
+        own = windows_of[shard]
         taken[own] = np.unpackbits(np.frombuffer(answers, np.uint8, size, at + 8), count=len(own))
         at += 8 + size
     edges = np.zeros(len(words) + 1, np.int64)
@@ -176,9 +183,11 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text: str, length: int =
 
     The words that stay are joined by single spaces. Texts shorter than a window stay whole, null ones give an
     empty text. Rows that repeat an id don't count as smaller than each other. Rows with a null id are neither
-    changed nor compared. Windows are equal if their 64-bit hashes are.
+    changed nor compared. Ids must be numbers. Windows are equal if their 64-bit hashes and their shards are; since
+    the number of shards grows with the words, about one wrong match is expected in 10^13 words.
     """
-    docs = docs.withColumn("_key", F.xxhash64(text))
+    # The id is part of the key, so that the answers for copies of one text are dealt over all groups.
+    docs = docs.withColumn("_key", F.xxhash64(id_col, text))
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(id_col).cast("long").alias("id"), F.col("_key").alias("key"), F.col(text).alias("text"))
     size = rows.agg(F.count("*").alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("letters")).first()
@@ -198,8 +207,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str, text: str, length: int =
                                 for t, i, r in zip(texts, ids, replies)], columns=["kept_text", "n_words", "n_removed"])
 
     per_doc = answers.where("bucket >= 0").groupBy("bucket").applyInPandas(lambda group: _by_document(group), BY_DOCUMENT) \
-        .toDF("_id", "_text_key", "_answers")
-    matched = docs.join(per_doc, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_text_key")), "left")
+        .toDF("_id", "_row_key", "_answers")
+    matched = docs.join(per_doc, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_row_key")), "left")
     # A row without an id counts as smaller than all others, so nothing is taken from it.
     smallest = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     kept = [c for c in docs.columns if c not in ("_key", "kept_text", "n_words", "n_removed")]

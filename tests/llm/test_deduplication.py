@@ -3,12 +3,14 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from subcycle.llm import simhash, spans
 from subcycle.llm.components import connected_components
+from subcycle.llm.words import MULTIPLIER, window_hashes
 
 
 def smallest_reachable(nodes, edges):
@@ -120,6 +122,19 @@ def test_repeated_spans_match_brute_force(docs, rows, monkeypatch, sampled):
         sorted(without_repeats(rows, 13), key=key)
 
 
+def test_windows_with_equal_hashes_are_compared_in_different_shards():
+    """Word hashes chosen so that different windows get the same first hash."""
+    rng = np.random.default_rng(3)
+    one, other = rng.integers(0, 1 << 64, (2, 500, 13), np.uint64)
+    weights = np.array([pow(int(MULTIPLIER), 12 - j, 1 << 64) for j in range(13)], np.uint64)
+    other[:, 12] += (one * weights).sum(1, np.uint64) - (other * weights).sum(1, np.uint64)
+    apart = 0
+    for a, b in zip(one, other):
+        assert window_hashes(a, 13) == window_hashes(b, 13)
+        apart += int(spans._places(a, 13)[0] % np.uint64(1000) != spans._places(b, 13)[0] % np.uint64(1000))
+    assert apart >= 490
+
+
 def test_spans_of_no_documents(nothing):
     assert spans.remove_repeated_spans(nothing, "doc_id", "text").count() == 0
 
