@@ -15,6 +15,7 @@ from .components import connected_components
 RULES = "host string, path string, verdict string"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+COMMON_SHARE = 0.001
 REFRESH_TAG = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
 
@@ -32,13 +33,15 @@ def with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """`pages` (with `host` and `path`) with `rule`: the struct (length, name, verdict) of the longest fitting rule.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. Rules are joined to the
-    distinct hosts by each host's parent domains, and come back to the pages as one short list per host. Of
-    equal rules with both verdicts, allow wins. Null if none fits.
+    distinct hosts by each host's parent domains, and come back to the pages as one short list per host. The lists
+    of hosts with more than a thousandth of all pages, fewer than a thousand, are sent to all tasks, so that no
+    task gets all pages of such a host. Of equal rules with both verdicts, allow wins. Null if none fits.
     """
     parts = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(parts)),
                           lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    hosts = pages.select("host").distinct().select("host", F.explode(domains).alias("_domain"))
+    counts = stored(pages.groupBy("host").agg(F.count("*").alias("_pages")), "hosts")
+    hosts = counts.select("host", F.explode(domains).alias("_domain"))
     name = F.concat("_rule_host", "_rule_path")
     named = rules.select(F.col("host").alias("_rule_host"), F.col("path").alias("_rule_path"), "verdict")
     fitting = (hosts.join(named, F.col("_domain") == F.col("_rule_host")).groupBy("host")
@@ -46,7 +49,12 @@ def with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
                                             (F.col("verdict") == "allow").alias("allow"),
                                             F.col("_rule_path").alias("path"))).alias("_rules")))
     best = F.array_max(F.filter("_rules", lambda r: F.startswith(F.col("path"), r["path"])))
-    return pages.join(fitting, "host", "left").withColumn("rule", best).drop("_rules")
+    fitting = stored(fitting, "rules-by-host")
+    total = counts.agg(F.sum("_pages")).first()[0] or 0
+    common = counts.where(F.col("_pages") > total * COMMON_SHARE).select("host")
+    often = pages.join(F.broadcast(common.join(fitting, "host", "left")), "host")
+    rest = pages.join(F.broadcast(common), "host", "left_anti").join(fitting, "host", "left")
+    return often.unionByName(rest).withColumn("rule", best).drop("_rules")
 
 
 def resolve(page: str, target: str) -> str | None:
