@@ -16,7 +16,7 @@ TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+")
 ROWS, DIMENSIONS, BLOCK = 1 << 14, 32, 1 << 8
 CONTEXT = 2
 REPEATED, CAPITALS, NUMBER = 0, 1, 2
-TOKENS_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 16
 
 
 class _Rows(dict):
