@@ -44,7 +44,8 @@ class _Codes(dict):
     """
 
     def __missing__(self, run: str) -> bytes:
-        codes = b"".join([_code_of(t).to_bytes(8, "little") for t in TOKEN.findall(run)])
+        tokens = (run,) if run.isascii() and run.isalpha() else TOKEN.findall(run)
+        codes = b"".join([_code_of(t).to_bytes(8, "little") for t in tokens])
         if len(self) >= 1 << 19:
             self.clear()
         if len(run) < 50:
@@ -64,6 +65,11 @@ def _code_of(token: str) -> int:
 _codes = _Codes()
 
 
+def forget_runs() -> None:
+    """Give back the memory of the runs seen. Python processes outlive their tasks, and other operators need it too."""
+    _codes.clear()
+
+
 class Words(NamedTuple):
     """A text's words: their hashes regardless of case, and which are numbers, units after a number, or names.
 
@@ -226,6 +232,7 @@ def find_benchmark_items(docs: DataFrame, id_col: str, text: str, items: DataFra
                 hashes += [window_hashes(words.plain, n) for n in lengths]
                 out.append(np.unique(np.concatenate([_passing(h, bits) for h in hashes])).view(np.int64))
             yield pd.Series(out)
+        forget_runs()
 
     sizes = known.groupBy(version).agg(F.count_distinct("_place").alias("_windows"))
     shared = read.select("_doc", F.explode(known_windows("_text")).alias("hash")).join(known, "hash") \
