@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import constants as C
 from ..operators import events as E
@@ -49,48 +50,35 @@ LIFECYCLE_OUTPUT = ("topic string, partition int, offset bigint, subscription_id
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class _Lifecycle(StatefulProcessor):
-    """Applies one subscription's new events to its held status; events older than the last applied are late.
+LIFECYCLE_STATE = "status string, last long, keys array<string>"
+JUDGED = LIFECYCLE_OUTPUT.replace("occurred_at timestamp", "occurred_at long")
 
-    Positions and applied keys are entries of maps in the state store, so a batch reads and writes only those of its own events.
-    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.now = handle.getValueState("now", "status string, last timestamp")
-        self.keys = handle.getMapState("keys", "key string", "applied boolean")
-        self.positions = handle.getMapState("positions", "topic string, partition int, offset long", "seen boolean")
+def _judge(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one subscription's new events to its held status; events older than the last applied are late.
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = pd.concat(list(rows), ignore_index=True).sort_values(["occurred_at", "event_id", "topic", "partition", "offset"], kind="mergesort")
-        if self.now.exists():
-            status, last = self.now.get()
+    The state comes and goes with the rows, many subscriptions at a time, so none of them waits for calls to the state store.
+    Each event is one JSON text, before and after, as every column would be converted anew for each subscription.
+    """
+    events = [json.loads(e) for frame in frames for e in frame["event"]]
+    events.sort(key=lambda e: (e["occurred_at"], "event_id" not in e, e.get("event_id", ""), e["topic"], e["partition"], e["offset"]))
+    status, last, keys = state.get if state.exists else (events[0].get("start_status"), None, [])
+    keys = dict.fromkeys(keys)
+    for e in events:
+        e["status_before"], at, idempotency_key = status, e["occurred_at"], e.get("idempotency_key")
+        if last is not None and at < last:
+            e["outcome"] = "late"
+        elif idempotency_key in keys:
+            e["outcome"] = "duplicate"
+        elif (status, e["event_type"]) in C.TRANSITIONS:
+            e["outcome"], status, last = "applied", C.TRANSITIONS[status, e["event_type"]], at
+            if idempotency_key is not None:
+                keys[idempotency_key] = None
         else:
-            status, last = events["start_status"].iloc[0], None
-        status = None if pd.isna(status) else status
-        out = []
-        for e in events.itertuples(index=False):
-            place = (e.topic, int(e.partition), int(e.offset))
-            if self.positions.containsKey(place):
-                continue
-            self.positions.updateValue(place, (True,))
-            before, at = status, e.occurred_at.to_pydatetime()
-            keyed = e.idempotency_key is not None
-            if last is not None and at < last:
-                outcome = "late"
-            elif keyed and self.keys.containsKey((e.idempotency_key,)):
-                outcome = "duplicate"
-            elif (status, e.event_type) in C.TRANSITIONS:
-                outcome, status, last = "applied", C.TRANSITIONS[status, e.event_type], at
-                if keyed:
-                    self.keys.updateValue((e.idempotency_key,), (True,))
-            else:
-                outcome = "rejected"
-            out.append((*place, key[0], e.event_id, e.event_type, e.occurred_at, outcome, before, status))
-        self.now.update((status, last))
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in LIFECYCLE_OUTPUT.split(", ")])
-
-    def close(self) -> None:
-        pass
+            e["outcome"] = "rejected"
+        e["status_after"] = status
+    state.update((status, last, list(keys)))
+    yield pd.DataFrame({"event": [json.dumps(e) for e in events]})
 
 
 def lifecycle_stream(messages: DataFrame, subscriptions: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -100,12 +88,14 @@ def lifecycle_stream(messages: DataFrame, subscriptions: DataFrame, as_of: datet
     """
     messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     parsed = E.decode_validated(only_event_topics(messages), as_of)
-    rows = E.wide(parsed, "valid").select(*E.POSITION, "subscription_id", "event_id", "event_type", "occurred_at", "idempotency_key", "valid")
-    kept = keep_where(rows, "valid")
+    rows = E.wide(parsed, "valid").select(*E.POSITION, "subscription_id", "event_id", "event_type", F.unix_micros("occurred_at").alias("occurred_at"),
+                                          "idempotency_key", "valid")
+    kept = keep_where(rows, "valid").dropDuplicates(list(E.POSITION))
     start = subscriptions.select(F.col("id").alias("_sid"), F.col("status").alias("start_status"))
     joined = kept.join(start, kept["subscription_id"] == start["_sid"], "left").drop("_sid")
-    return joined.groupBy("subscription_id").transformWithStateInPandas(
-        statefulProcessor=_Lifecycle(), outputStructType=LIFECYCLE_OUTPUT, outputMode="Append", timeMode="None")
+    events = joined.select("subscription_id", F.to_json(F.struct("*")).alias("event"))
+    judged = events.groupBy("subscription_id").applyInPandasWithState(_judge, "event string", LIFECYCLE_STATE, "append", GroupStateTimeout.NoTimeout)
+    return judged.select(F.from_json("event", JUDGED).alias("event")).select("event.*").withColumn("occurred_at", F.timestamp_micros("occurred_at"))
 
 
 def run_to_folder(stream: DataFrame, folder: str, checkpoint: str) -> None:

@@ -1,7 +1,10 @@
 """Streams over made-up messages: restarts, late events, keys sent again, and windows that change after they were emitted."""
 
+import json
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from helpers import SUB_A, event, messages, write_tables
 
@@ -10,7 +13,7 @@ from subcycle.sources.topics import stream_source
 from subcycle.streaming import windows
 from subcycle.streaming.buckets import Buckets
 from subcycle.streaming.ingest import ingest_stream_from_folder
-from subcycle.streaming.operators import LIFECYCLE_OUTPUT, StreamDedup, lifecycle_stream, read_sink, run_to_folder
+from subcycle.streaming.operators import LIFECYCLE_OUTPUT, StreamDedup, _judge, lifecycle_stream, read_sink, run_to_folder
 
 T0 = datetime(2025, 1, 20, tzinfo=timezone.utc)
 SUB_B = "bbbbbbbb-bbbb-bbbb-bbbb-bbbbbbbbbbbb"
@@ -123,3 +126,20 @@ def test_low_latency_outcomes_survive_a_restart(spark, base, tmp_path):
     assert [(r["event_id"], r["outcome"], r["status_after"]) for r in found] == [
         ("e-1", "applied", "active"), ("e-2", "applied", "active"), ("e-3", "applied", "active"), ("e-4", "late", "active"),
         ("e-2", "duplicate", "active"), ("e-5", "applied", "expired")]
+
+
+def test_a_subscription_is_judged_from_its_rows_and_one_state_value():
+    """The events are made up. No call to the state store is made for any of them."""
+    sent = [("e3", "renewal", 30, "k1"), ("e1", "new_subscription", 10, "k1"), ("e2", "renewal", 20, None), ("e4", "refund", 5, "k4")]
+    rows = [json.dumps({"topic": "t", "partition": 0, "offset": i, "event_id": e, "event_type": kind, "occurred_at": when} | ({"idempotency_key": k} if k else {}))
+            for i, (e, kind, when, k) in enumerate(sent)]
+    state = SimpleNamespace(exists=False)
+
+    def keep(value):
+        state.exists, state.get = True, value
+
+    state.update = keep
+    judged = [json.loads(e) for part in (rows[:3], rows[3:]) for frame in _judge(("s",), iter([pd.DataFrame({"event": part})]), state) for e in frame["event"]]
+    assert [(e["event_id"], e["outcome"], e["status_before"], e["status_after"]) for e in judged] == [
+        ("e1", "applied", None, "active"), ("e2", "applied", "active", "active"), ("e3", "duplicate", "active", "active"), ("e4", "late", "active", "active")]
+    assert state.get == ("active", 20, ["k1"])
