@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from ..sources.tables import commit, committed_text, committed_versions
 
 MOST_FOLDERS = 16
+HASH = "hash"
 
 
 class Buckets:
@@ -30,7 +31,8 @@ class Buckets:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.count)).cast("int")
+        """By the hash that also deals rows to tasks, so a task of rows grouped by the key holds few buckets."""
+        return F.pmod(F.hash(*self.key), F.lit(self.count)).cast("int")
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The buckets that hold the keys of `rows`."""
@@ -44,6 +46,8 @@ class Buckets:
         marker = json.loads(committed_text(self.spark, self.root, self.name, versions[-1]))
         if marker["count"] != self.count:
             raise ValueError(f"{self.name} has {marker['count']} buckets, not {self.count}")
+        if marker.get("by") != HASH:
+            raise ValueError(f"{self.name} was dealt over its buckets by another hash")
         return {int(b): folders for b, folders in marker["folders"].items()}
 
     def read(self, before: str | None = None, only: list[int] | None = None) -> DataFrame:
@@ -52,9 +56,12 @@ class Buckets:
         paths = [f"{self.root}/{self.name}/{f}" for b in (folders if only is None else only) for f in folders.get(b, ())]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
-    def replace(self, rows: DataFrame, version: str, only: list[int]) -> None:
-        """Make a version in which the buckets `only` hold `rows` and all others what they held before."""
-        self._write(rows, version, {b: f for b, f in self.folders(version).items() if b not in set(only)})
+    def replace(self, rows: DataFrame, version: str, only: list[int], grouped: bool = False) -> None:
+        """Make a version in which the buckets `only` hold `rows` and all others what they held before.
+
+        Rows that come `grouped` by the key, as from a join on it, are written by the tasks that have them.
+        """
+        self._write(rows, version, {b: f for b, f in self.folders(version).items() if b not in set(only)}, grouped)
 
     def add_new(self, rows: DataFrame, version: str) -> DataFrame:
         """Make a version with the rows whose key isn't there yet, and return these. Of equal keys the smallest row is taken.
@@ -71,16 +78,17 @@ class Buckets:
             self._write(self.read(only=full), version, {b: f for b, f in self.folders().items() if b not in full})
         return self.spark.read.schema(self.schema).parquet(written)
 
-    def _write(self, rows: DataFrame, version: str, others: dict[int, list[str]]) -> str:
+    def _write(self, rows: DataFrame, version: str, others: dict[int, list[str]], grouped: bool = False) -> str:
         """Write `rows` beside the folders of `others`, commit them together as a version, and return the rows' folder."""
         folder = f"data/{version}-{uuid.uuid4().hex}"
         path = f"{self.root}/{self.name}/{folder}"
-        dealt = rows.withColumn("_bucket", self.bucket()).hint("rebalance", "_bucket")
-        dealt.write.partitionBy("_bucket").parquet(path)
+        dealt = rows.withColumn("_bucket", self.bucket())
+        dealt = dealt if grouped else dealt.hint("rebalance", "_bucket")
+        dealt.write.partitionBy("_bucket").option("compression", "zstd").parquet(path)
         dealt_schema = StructType([*self.schema.fields, StructField("_bucket", IntegerType())])
         held = [r[0] for r in self.spark.read.schema(dealt_schema).parquet(path).select("_bucket").distinct().collect()]
         folders = {b: list(f) for b, f in others.items()}
         for b in held:
             folders.setdefault(b, []).append(f"{folder}/_bucket={b}")
-        commit(self.spark, self.root, self.name, version, json.dumps({"count": self.count, "folders": folders}))
+        commit(self.spark, self.root, self.name, version, json.dumps({"count": self.count, "by": HASH, "folders": folders}))
         return path

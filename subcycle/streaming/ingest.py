@@ -35,6 +35,10 @@ def _version(batch_id: int) -> str:
     return f"{batch_id + 1:012d}"
 
 
+def _outcomes(histories: DataFrame) -> DataFrame:
+    return histories.select(F.inline(F.arrays_zip(F.col("z.e.timestamp"), F.col("z.o.outcome"))).alias("timestamp", "outcome"))
+
+
 class StreamIngest:
     """One streaming ingest under the folder `root`: histories per subscription, invalid messages and window counts.
 
@@ -47,6 +51,7 @@ class StreamIngest:
         nothing = P.valid_events(P.received(spark.createDataFrame([], "topic string, key binary, value binary, partition int, offset bigint, "
                                                                        "timestamp timestamp"))).withColumn("in_ledger", F.lit(False))
         begin = L.replay_groups(nothing, read_table(spark, base, "subscriptions").where("id is not null"), keep_unmatched=True, carry=("value",))
+        begin = begin.select(SUB, *[f"s_{c}" for c in L.SNAPSHOT_COLUMNS], "z")  # the rest follows from these
         self.histories = Buckets(spark, self.state, "histories", [SUB], begin.schema, buckets)
         self.ledger = Buckets(spark, self.state, "ledger_keys", ["idempotency_key"], "idempotency_key string", buckets)
         self.invalid = Buckets(spark, self.state, "invalid", P.POS, INVALID, buckets)
@@ -64,23 +69,19 @@ class StreamIngest:
         valid = P.valid_events(messages)
         known = self.ledger.read(only=self.ledger.touched(valid.where("idempotency_key is not null")))
         new = L.flag_ledger(valid, known)
-        ids, at = valid.select(SUB).distinct(), self.histories.touched(valid)
+        at = self.histories.touched(valid)
         held = self.histories.read(version, at)
-        before = held.join(ids, SUB, "left_semi")
-        old = before.select(SUB, F.explode("z").alias("_x")).select(SUB, "_x.e.*")
-        stored_rows = before.where("s_id is not null").select(*[F.col(f"s_{c}").alias(c) for c in L.SNAPSHOT_COLUMNS])
-        after = L.replay_groups(old.unionByName(new.select(old.columns)), stored_rows, carry=("value",))
-        self.histories.replace(held.join(ids, SUB, "left_anti").unionByName(after.select(held.columns)), version, at)
+        self.histories.replace(L.replay_more(held, new, carry=("value",)), version, at, grouped=True)
         invalid = self.invalid.add_new(P.invalid_positions(messages), version)
 
-        after = self.histories.read(only=at).join(ids, SUB, "left_semi")
-        changes = windows.changes([(L.replay_rows(before), -1), (L.replay_rows(after), 1),
+        # Subscriptions without new events are in both states of their bucket and cancel out.
+        changes = windows.changes([(_outcomes(held), -1), (_outcomes(self.histories.read(only=at)), 1),
                                    (invalid.withColumn("outcome", F.lit("invalid")), 1)])
         publish_once(changes, f"{self.root}/changes/{version}")
 
     def result(self) -> P.Ingest:
         """What has been ingested so far, with the same outcomes and tables as one batch over all of it."""
-        return P.Ingest(self.spark, self.base, self.as_of, groups=self.histories.read(), invalid=self.invalid.read())
+        return P.Ingest(self.spark, self.base, self.as_of, groups=L.with_snapshot(self.histories.read()), invalid=self.invalid.read())
 
     def outcomes(self) -> DataFrame:
         return self.result().outcomes()

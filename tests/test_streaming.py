@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from helpers import SUB_A, event, messages, write_tables
 
+from subcycle.operators import lifecycle as L
 from subcycle.plans import lifecycle
 from subcycle.sources.topics import stream_source
 from subcycle.streaming import windows
@@ -83,6 +84,15 @@ def test_a_batch_writes_only_the_buckets_it_touches(ingested):
     assert changed == set(histories.touched(histories.read().where(f"subscription_id = '{SUB_B}'")))
 
 
+def test_new_events_move_the_histories_once(spark, base, ingested):
+    histories = ingested[0].histories
+    last = spark.createDataFrame(base[1][2], lifecycle.S.MESSAGE)
+    new = L.flag_ledger(lifecycle.valid_events(lifecycle.received(last)), None)
+    after = L.replay_more(histories.read("000000000003"), new, carry=("value",))
+    assert after._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # the histories and the new events
+    assert rows_of(after) == rows_of(histories.read())
+
+
 def test_a_batch_run_again_changes_nothing(spark, base, ingested):
     job, _ = ingested
     outcomes, counts = rows_of(job.outcomes()), rows_of(windows.window_counts(spark, job.root))
