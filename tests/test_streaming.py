@@ -13,7 +13,7 @@ from subcycle.plans import lifecycle
 from subcycle.sources.topics import stream_source
 from subcycle.streaming import windows
 from subcycle.streaming.buckets import Buckets
-from subcycle.streaming.ingest import ingest_stream_from_folder
+from subcycle.streaming.ingest import _outcomes, ingest_stream_from_folder
 from subcycle.streaming.operators import LIFECYCLE_OUTPUT, StreamDedup, _judge, lifecycle_stream, read_sink, run_to_folder
 
 T0 = datetime(2025, 1, 20, tzinfo=timezone.utc)
@@ -93,6 +93,12 @@ def test_new_events_move_the_histories_once(spark, base, ingested):
     assert rows_of(after) == rows_of(histories.read())
 
 
+def test_window_counts_read_only_times_and_outcomes(ingested):
+    plan = _outcomes(ingested[0].histories.read())._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "ReadSchema: struct<z:array<struct<e:struct<timestamp:timestamp>,o:struct<outcome:string>>>>" in plan
+
+
 def test_a_batch_run_again_changes_nothing(spark, base, ingested):
     job, _ = ingested
     outcomes, counts = rows_of(job.outcomes()), rows_of(windows.window_counts(spark, job.root))
