@@ -93,6 +93,25 @@ def test_new_events_move_the_histories_once(spark, base, ingested):
     assert rows_of(after) == rows_of(histories.read())
 
 
+def test_histories_keep_only_what_a_replay_needs(base, ingested):
+    job, _ = ingested
+    assert {"key", "value", "customer_id", "plan", "new_expiry"}.isdisjoint(L.held_fields(job.histories.read()))
+    sent = {(r[4], r[2]) for rows in base[1] for r in rows}
+    found = {(r["offset"], bytes(r["value"])) for r in job.result().rows.collect()}
+    assert len(found) == 6 and found < sent
+
+
+def test_keys_of_the_ledger_are_duplicates_in_the_stream(spark, tmp_path):
+    """The ledger and its keys are made up: one is a SHA-256, one a plain text, and they stand under another subscription."""
+    digest = "0123456789abcdef" * 4
+    sent = messages(spark, [event("new_subscription", 1, idempotency_key=digest), event("new_subscription", 2), event("renewal", 3),
+                            event("new_subscription", 4, SUB_B, idempotency_key=digest.upper())]).collect()
+    ledger = [(k, SUB_B, None, "renewal", "success", None, k, None, None, None, T0, "{}") for k in (digest, "k-3", None)]
+    folder = write_tables(spark, str(tmp_path / "base"), messages=[tuple(r) for r in sent], transactions=ledger)
+    job = ingest_stream_from_folder(spark, f"{folder}/messages.parquet", folder, str(tmp_path / "ingest"), buckets=2)
+    assert {r["event_id"]: r["outcome"] for r in job.outcomes().collect()} == {"e-1": "duplicate", "e-2": "applied", "e-3": "duplicate", "e-4": "applied"}
+
+
 def test_window_counts_read_only_times_and_outcomes(ingested):
     plan = _outcomes(ingested[0].histories.read())._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
